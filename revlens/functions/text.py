@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as white space, as a Java regex class body.
-WS = r"\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+# Characters treated as white space, as a regex class body valid in Java and RE2.
+WS = r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 WS_CLASS = f"[{WS}]"
 # 'http' or 'www' and the run of non-space characters after it, also inside a word.
 URL_PATTERN = f"(http|www)[^{WS}]*"

@@ -3,7 +3,7 @@
 The review master is built so that its only shuffle-heavy steps are keyed on
 review content, never on product:
 
-1. reviews are null-tokened, parsed and filtered (map only);
+1. reviews are null-tokened and filtered (map only);
 2. repeated reviews are removed with a grouping on all review columns, which is
    partially aggregated on the map side, so even a review copied millions of
    times reaches the shuffle once per task;
@@ -13,12 +13,12 @@ review content, never on product:
 
 Deduplicating both inputs before the join equals deduplicating the joined rows:
 two joined rows are equal exactly when their review parts and their catalogue
-parts are equal.
+parts are equal.  Parsing follows deduplication, so it runs on fewer rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.parsing import null_tokens, parse_flag, parse_number, parse_timestamp
@@ -97,55 +97,61 @@ def rejected_reviews(raw: DataFrame) -> DataFrame:
                     "submission_time", "reason"))
 
 
+def content_id(columns: list[str]) -> Column:
+    """SHA-256 (hex) of the row's text cells, each written as ``<length>:<text>``
+    or ``-`` for NULL and joined by ``|``: unambiguous, and the same on every run
+    and in any engine that counts characters as code points."""
+    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.sha2(F.concat_ws("|", *parts), 256)
+
+
 def review_master(raw_reviews: DataFrame, raw_catalog: DataFrame,
                   max_broadcast_rows: int | None = None) -> DataFrame:
-    """Join reviews to the catalogue, parse, filter, deduplicate, derive text fields.
+    """Join reviews to the catalogue, filter, deduplicate, parse, derive text fields.
 
-    ``review_id`` is a SHA-256 of the joined, parsed row (without the export
-    file name), so the same content gets the same id on every run.
+    Rows are compared on their cells after missing-value spellings become NULL;
+    parsing happens after deduplication, on fewer rows.  ``review_id`` is
+    ``content_id`` of the joined cells (the export file name aside), so the same
+    content gets the same id on every run.
     """
-    reviews = (typed_reviews(raw_reviews)
+    reviews = (raw_reviews.select(*[null_tokens(c).alias(c) for c in REVIEW_COLUMNS])
                .where(F.col("product_id").isNotNull() & F.col("review_text").isNotNull()
-                      & F.col("rating").isNotNull())
-               .drop("source_file")
+                      & parse_number("rating").isNotNull())
                .distinct())
-    catalog = typed_catalog(raw_catalog.select(
-        *CATALOG_COLUMNS, null_tokens("price_usd").isNotNull().alias("cat_price_given")))
-    catalog = catalog.select(
-        *[F.col(c).alias(c if c == "product_id" else f"cat_{c}") for c in CATALOG_COLUMNS],
-        "cat_price_given",
-    ).distinct()
+    catalog = raw_catalog.select(*[null_tokens(c).alias(c if c == "product_id" else f"cat_{c}")
+                                   for c in CATALOG_COLUMNS]).distinct()
     kwargs = {} if max_broadcast_rows is None else {"max_broadcast_rows": max_broadcast_rows}
     joined = lookup_join(reviews, catalog, ["product_id"], "left", **kwargs)
 
-    identity = F.sha2(F.to_json(F.struct(
-        *[F.col(c) for c in REVIEW_COLUMNS],
-        *[F.col(f"cat_{c}") for c in CATALOG_COLUMNS if c != "product_id"],
-        F.col("cat_price_given"),
-    )), 256)
+    identity = content_id(list(REVIEW_COLUMNS) + [f"cat_{c}" for c in CATALOG_COLUMNS if c != "product_id"])
     title = F.coalesce(F.col("review_title"), F.lit(""))
-    price_final = F.when(F.col("cat_price_given"), F.col("cat_price_usd")).otherwise(F.col("price_usd"))
+    price_text = F.coalesce(F.col("cat_price_usd"), F.col("price_usd"))
     derived = {
         "review_id": identity,
         "product_name_final": F.coalesce("cat_product_name", "product_name"),
         "brand_name_final": F.coalesce("cat_brand_name", "brand_name"),
-        "rating_category": rating_category("rating"),
         "review_title": title,
         "raw_text": raw_text(title, "review_text"),
         "review_text_length": F.length("review_text").cast("int"),
         "has_title": (F.length(title) > 0).cast("int"),
-        "price_usd_final": price_final,
-        "product_rating": F.col("cat_rating"),
-        "product_review_count": F.col("cat_reviews"),
+        "price_usd_final": parse_number(price_text),
+        "submission_time": parse_timestamp("submission_time"),
+        "product_rating": parse_number("cat_rating"),
+        "product_review_count": parse_number("cat_reviews"),
     }
-    for c in ("brand_id", "loves_count", "size", "variation_type", "variation_value", "ingredients",
-              "highlights", "primary_category", "secondary_category", "tertiary_category",
-              "child_count", "child_max_price", "child_min_price"):
+    for c in ("rating", "is_recommended", "helpfulness", "total_feedback_count", "total_neg_feedback_count",
+              "total_pos_feedback_count"):
+        derived[c] = parse_number(c)
+    for c in ("brand_id", "loves_count", "child_count", "child_max_price", "child_min_price"):
+        derived[c] = parse_number(f"cat_{c}")
+    for c in ("size", "variation_type", "variation_value", "ingredients", "highlights", "primary_category",
+              "secondary_category", "tertiary_category"):
         derived[c] = F.col(f"cat_{c}")
     for c in CATALOG_FLAGS:
-        derived[c] = F.coalesce(F.col(f"cat_{c}"), F.lit(0).cast("bigint"))
+        derived[c] = parse_flag(f"cat_{c}")
     out = joined.withColumns(derived)
-    out = out.withColumn("raw_text_length", F.length("raw_text").cast("int"))
+    out = out.withColumns({"rating_category": rating_category("rating"),
+                           "raw_text_length": F.length("raw_text").cast("int")})
     return out.select(*REVIEW_MASTER_COLUMNS)
 
 

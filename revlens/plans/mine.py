@@ -63,11 +63,11 @@ def tagged_reviews_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mentions_frame(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (review, concern) mention (stage)."""
+    """One row per (review, concern) mention, plus the body's ``text_md5`` (stage)."""
     def build() -> DataFrame:
         labels = lexicon_labels(spark, root)
         rows = M.mention_rows(tagged_reviews_frame(spark, root), labels["effect"], labels["area"])
-        return rows.select(*MENTION_COLUMNS)
+        return rows.select(*MENTION_COLUMNS, "text_md5")
     return stage(spark, root, "mentions", build)
 
 
@@ -147,7 +147,7 @@ def mine_review_concerns(spark: SparkSession, root: str) -> DataFrame:
     """Whole mining job: write the mention table and the text-feature table, and
     return the mentions as read back (coverage is available from
     ``concern_coverage``)."""
-    mentions = mentions_frame(spark, root)
+    mentions = mentions_frame(spark, root).select(*MENTION_COLUMNS)
     base = output_root(spark)
     write_version(mentions, f"{base}/review_concern_level")
     write_version(text_features_frame(spark, root), f"{base}/review_text_features")
