@@ -11,7 +11,7 @@ OUTPUT_DIR_CONF = "spark.revlens.outputDir"
 
 
 def build_session(app_name: str = "revlens", master: str | None = None, partitions: int = 8,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, driver_memory: str | None = "16g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are written for.
 
     AQE stays on so that shuffle partitions coalesce at runtime and skewed
@@ -30,6 +30,8 @@ def build_session(app_name: str = "revlens", master: str | None = None, partitio
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if master and master.startswith("local") and driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
