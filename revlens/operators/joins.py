@@ -38,6 +38,9 @@ def lookup_join(probe: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     """Join a large ``probe`` side to a ``lookup`` side on equal ``keys``."""
     if has_at_most(lookup, max_broadcast_rows):
         return probe.join(F.broadcast(lookup), keys, how)
+    if probe.isStreaming:
+        # A stream cannot be counted up front; its micro-batches are joined by key.
+        return probe.join(lookup, keys, how)
     spark = probe.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = probe.select(*keys).dropna(subset=keys)
