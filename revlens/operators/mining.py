@@ -246,3 +246,16 @@ def text_feature_labels(reviews: DataFrame) -> DataFrame:
         "semantic_concerns": sem,
     }).withColumn("final_concerns", F.array_sort(F.array_union("rule_based_concerns", "semantic_concerns"))
                   ).withColumn("concern_count", F.size("final_concerns").cast("int"))
+
+
+def embed_texts(texts: DataFrame, text_col: str = "normalized_text", encoder=None, dim: int = 24) -> DataFrame:
+    """(text_md5, text, vector) for every distinct non-empty text: each text is
+    encoded once however many reviews share it.  ``encoder`` maps a text Column
+    to a vector Column (for example a ``predict_batch_udf`` around a trained
+    model); the default is the hashed bag of words of
+    ``revlens.functions.vectors``."""
+    from revlens.functions.vectors import hashed_embedding
+    encode = encoder or (lambda c: hashed_embedding(c, dim))
+    distinct = texts.select(F.col(text_col).alias("text")).where(F.length("text") > 0).distinct()
+    return distinct.select(text_hash(F.col("text")).alias("text_md5"), "text",
+                           encode(F.col("text")).cast("array<float>").alias("vector"))

@@ -100,6 +100,13 @@ def semantic_concern_tags(spark: SparkSession, root: str) -> DataFrame:
             .select("review_id", "concern", "concern_order", "score"))
 
 
+def embed_review_text(spark: SparkSession, root: str) -> DataFrame:
+    """Encode each distinct normalised review text once into a unit-length vector
+    (built-in hashed encoder; see ``revlens.operators.mining.embed_texts``)."""
+    dim = len(prototypes(spark, root)[0].vector)
+    return M.embed_texts(text_frame(spark, root), "normalized_text", dim=dim)
+
+
 def build_review_text_features(spark: SparkSession, root: str) -> DataFrame:
     """Per review: texts plus rule, semantic and final label lists; written as a table."""
     df = text_features_frame(spark, root)
