@@ -41,17 +41,18 @@ def parse_flag(c: Column | str) -> Column:
 
 def parse_timestamp(c: Column | str) -> Column:
     """TIMESTAMP_NTZ from 'YYYY-MM-DD' or 'YYYY-MM-DD HH:MM:SS' naming a real
-    instant; impossible dates such as Feb 30 or year 0 become NULL."""
-    c = _col(c)
+    instant; impossible dates such as Feb 30 or year 0 become NULL.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_PATTERN, i)
+    One pattern check, then fixed-position fields."""
+    c = _col(c)
 
-    def num(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).try_cast("int"))
+    def field(start: int, length: int) -> Column:
+        return F.substring(c, start, length).try_cast("int")
 
-    valid = c.rlike(TIMESTAMP_PATTERN) & (part(1).try_cast("int") >= 1)
-    return F.when(
-        valid,
-        F.try_make_timestamp_ntz(num(1), num(2), num(3), num(5), num(6), num(7).cast("decimal(16,6)")),
-    )
+    has_time = F.length(c) == 19
+    hour = F.when(has_time, field(12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, field(15, 2)).otherwise(F.lit(0))
+    second = F.when(has_time, field(18, 2)).otherwise(F.lit(0))
+    valid = c.rlike(TIMESTAMP_PATTERN) & (field(1, 4) >= 1)
+    return F.when(valid, F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), hour, minute,
+                                                  second.cast("decimal(16,6)")))

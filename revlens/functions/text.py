@@ -23,12 +23,13 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.regexp_replace(_col(c), f"^{WS_CLASS}++|{WS_CLASS}++$", "")
 
 
 def collapse_ws(c: Column | str) -> Column:
-    """Turn every run of white space into one ASCII space, then strip."""
-    return strip_ws(F.regexp_replace(_col(c), f"{WS_CLASS}+", " "))
+    """Turn every run of white space into one ASCII space, then strip (after the
+    collapse only ASCII spaces are left, so a plain trim suffices)."""
+    return F.trim(F.regexp_replace(_col(c), f"{WS_CLASS}++", " "))
 
 
 def raw_text(title: Column | str, body: Column | str) -> Column:
@@ -50,7 +51,16 @@ def normalize_text(c: Column | str) -> Column:
 def clean_text(c: Column | str) -> Column:
     """As ``normalize_text`` but every character other than a-z and white space
     becomes a space first: the text that phrases are matched against."""
-    return collapse_ws(F.regexp_replace(_without_urls(c), f"[^a-z{WS}]", " "))
+    return clean_from_normalized(normalize_text(c))
+
+
+def clean_from_normalized(normalized: Column | str) -> Column:
+    """``clean_text`` computed from already normalised text in one pass.
+
+    Normalised text holds white space only as single ASCII spaces, so replacing
+    every run of characters other than a-z by one space and trimming gives
+    exactly the cleaned text."""
+    return F.trim(F.regexp_replace(_col(normalized), "[^a-z]++", " "))
 
 
 def rating_category(rating: Column | str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.config import CONTEXT_WINDOW, SEMANTIC_THRESHOLD
-from revlens.functions.text import clean_text, normalize_text
+from revlens.functions.text import clean_from_normalized, normalize_text
 from revlens.operators.joins import lookup_join
 
 MAX_LEXICON_ROWS = 100_000
@@ -145,7 +145,7 @@ def with_texts(master: DataFrame) -> DataFrame:
     """Master rows with non-empty ``raw_text``, plus normalised and cleaned text."""
     return (master.where(F.length("raw_text") > 0)
             .withColumn("normalized_text", normalize_text("raw_text"))
-            .withColumn("clean_text", clean_text("raw_text")))
+            .withColumn("clean_text", clean_from_normalized("normalized_text")))
 
 
 def text_hash(text: Column) -> Column:
