@@ -22,15 +22,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def null_tokens_sql(c: str, tokens=NULL_TOKENS) -> str:
+    return f"CASE WHEN {c} IN ({', '.join(_sql_literal(t) for t in tokens)}) THEN NULL ELSE {c} END"
+
+
+def parse_number_sql(c: str) -> str:
+    return f"CASE WHEN {c} RLIKE {_sql_literal(DECIMAL_PATTERN)} THEN try_cast({c} AS DOUBLE) END"
+
+
 def null_tokens(c: Column | str, tokens=NULL_TOKENS) -> Column:
-    """The cell, or NULL when it is exactly one of the missing-value spellings."""
-    c = _col(c)
+    """The cell, or NULL when it is exactly one of the missing-value spellings.
+
+    Given a column name, the expression is built as one SQL string (one call
+    into the JVM instead of one per token)."""
+    if isinstance(c, str):
+        return F.expr(null_tokens_sql(_name(c), tokens))
     return F.when(c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)
 
 
 def parse_number(c: Column | str) -> Column:
     """DOUBLE from whole decimal text; anything else ('five', '4,5', '$3') is NULL."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(parse_number_sql(_name(c)))
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 

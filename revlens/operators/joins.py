@@ -9,6 +9,7 @@ salt, so no single task receives a hot key's rows.  Cold keys join unsalted.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,11 @@ def hot_keys(df: DataFrame, keys: list[str], hot_fraction: float = 0.01) -> Data
 def lookup_join(probe: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, buckets: int | None = None,
                 hot_fraction: float = 0.01) -> DataFrame:
-    """Join a large ``probe`` side to a ``lookup`` side on equal ``keys``."""
+    """Join a large ``probe`` side to a ``lookup`` side on equal ``keys``.
+
+    The lookup side is persisted while its size is checked, so the rows counted
+    are the rows broadcast (and not computed twice)."""
+    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
     if has_at_most(lookup, max_broadcast_rows):
         return probe.join(F.broadcast(lookup), keys, how)
     if probe.isStreaming:

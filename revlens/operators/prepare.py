@@ -101,8 +101,8 @@ def content_id(columns: list[str]) -> Column:
     """SHA-256 (hex) of the row's text cells, each written as ``<length>:<text>``
     or ``-`` for NULL and joined by ``|``: unambiguous, and the same on every run
     and in any engine that counts characters as code points."""
-    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
-    return F.sha2(F.concat_ws("|", *parts), 256)
+    parts = ", ".join(f"coalesce(concat(cast(length(`{c}`) AS STRING), ':', `{c}`), '-')" for c in columns)
+    return F.expr(f"sha2(concat_ws('|', {parts}), 256)")
 
 
 def review_master(raw_reviews: DataFrame, raw_catalog: DataFrame,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.session import checkpoint_dir
@@ -31,11 +32,22 @@ def stage(spark: SparkSession, root: str, name: str, build: Callable[[], DataFra
     if cached is not None:
         return cached
     checkpoint_dir(spark)
-    df = build().checkpoint(eager=True)
+    df = reliable_checkpoint(build())
     _STAGES[key] = df
     return df
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return it cut from its lineage.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once (a bare eager checkpoint would run it twice: to count and to write)."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
 def forget_stages() -> None:
     """Drop all remembered stages (for example after the inputs changed)."""
     _STAGES.clear()
