@@ -242,35 +242,60 @@ def numeric_summary(spark: SparkSession, root: str) -> DataFrame:
     return out.select("column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
-def numeric_correlations(spark: SparkSession, root: str) -> DataFrame:
+def numeric_correlations(spark: SparkSession, root: str, max_patterns: int = 100_000) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric master columns on
-    rows where both are present; one aggregation pass for all pairs."""
+    rows where both are present.
+
+    Rows are grouped by which columns they have (their null pattern); per
+    pattern one aggregation sums the values shifted by the column means, their
+    cross-products, and keeps each column's minimum and maximum.  Every pair's
+    statistics are the sums over the patterns holding both columns, so one pass
+    over the data serves all 231 pairs.  Zero variance is detected exactly
+    (minimum equals maximum), and correlation is then null."""
     master = _master(spark, root)
     cols = CORRELATION_COLUMNS
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            both = xa.isNotNull() & xb.isNotNull()
-            ma, mb = F.when(both, xa), F.when(both, xb)
-            aggs += [F.count_if(both).alias(f"n_{i}_{j}"), F.covar_pop(ma, mb).alias(f"c_{i}_{j}"),
-                     F.var_pop(ma).alias(f"va_{i}_{j}"), F.var_pop(mb).alias(f"vb_{i}_{j}")]
-            pairs.append((i, j))
-    row = master.agg(*aggs)
-    items = []
-    for i, j in pairs:
-        n = F.col(f"n_{i}_{j}")
-        va, vb, c = F.col(f"va_{i}_{j}"), F.col(f"vb_{i}_{j}"), F.col(f"c_{i}_{j}")
-        corr = F.when((n >= 2) & (va > 0) & (vb > 0), c / F.sqrt(va * vb))
-        if i == j:
-            corr = F.when((n >= 2) & (va > 0), F.lit(1.0))
-        items.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                              n.cast("bigint").alias("n"), corr.alias("corr")))
-        if i != j:
-            items.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"),
-                                  n.cast("bigint").alias("n"), corr.alias("corr")))
-    return row.select(F.inline(F.array(*items)))
+    d = len(cols)
+    x = [F.col(c).cast("double") for c in cols]
+    means = master.agg(*[F.avg(v) for v in x]).first()
+    shift = [float(m) if m is not None else 0.0 for m in means]
+    z = [F.coalesce(v - F.lit(m), F.lit(0.0)) for v, m in zip(x, shift)]
+    pattern = sum((F.when(v.isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, v in enumerate(x)),
+                  F.lit(0)).cast("long")
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(z[i]).alias(f"s{i}") for i in range(d)]
+    aggs += [F.sum(z[i] * z[j]).alias(f"p{i}_{j}") for i in range(d) for j in range(i, d)]
+    aggs += [F.min(x[i]).alias(f"lo{i}") for i in range(d)] + [F.max(x[i]).alias(f"hi{i}") for i in range(d)]
+    rows = master.groupBy(pattern.alias("pattern")).agg(*aggs).limit(max_patterns + 1).collect()
+    if len(rows) > max_patterns:
+        raise ValueError("too many distinct null patterns")
+    out = []
+    for i in range(d):
+        for j in range(d):
+            a, b = min(i, j), max(i, j)
+            n = sa = sb = saa = sbb = sab = 0.0
+            lo_a = lo_b = hi_a = hi_b = None
+            for r in rows:
+                if (r["pattern"] >> a) & 1 and (r["pattern"] >> b) & 1:
+                    n += r["n"]
+                    sa += r[f"s{a}"]
+                    sb += r[f"s{b}"]
+                    saa += r[f"p{a}_{a}"]
+                    sbb += r[f"p{b}_{b}"]
+                    sab += r[f"p{a}_{b}"]
+                    lo_a = r[f"lo{a}"] if lo_a is None else min(lo_a, r[f"lo{a}"])
+                    hi_a = r[f"hi{a}"] if hi_a is None else max(hi_a, r[f"hi{a}"])
+                    lo_b = r[f"lo{b}"] if lo_b is None else min(lo_b, r[f"lo{b}"])
+                    hi_b = r[f"hi{b}"] if hi_b is None else max(hi_b, r[f"hi{b}"])
+            corr = None
+            if n >= 2 and lo_a != hi_a and lo_b != hi_b:
+                if a == b:
+                    corr = 1.0
+                else:
+                    cov = sab - sa * sb / n
+                    va, vb = saa - sa * sa / n, sbb - sb * sb / n
+                    corr = cov / (va * vb) ** 0.5 if va > 0 and vb > 0 else None
+            out.append((cols[i], cols[j], int(n), corr))
+    return spark.createDataFrame(out, "col_a string, col_b string, n bigint, corr double")
 
 
 def review_length_histogram(spark: SparkSession, root: str) -> DataFrame:
