@@ -70,7 +70,3 @@ def ensemble_expression(trees: dict[int, dict[int, Node]], features: dict[str, C
     if not exprs:
         return F.lit(0.0)
     return sum(exprs[1:], exprs[0])
-
-
-def used_features(trees: dict[int, dict[int, Node]]) -> set[str]:
-    return {n.feature for tree in trees.values() for n in tree.values() if n.feature}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -71,12 +70,3 @@ def output_root(spark: SparkSession) -> str:
     root = f"{base.rstrip('/')}/revlens-tables"
     spark.conf.set(OUTPUT_DIR_CONF, root)
     return root
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

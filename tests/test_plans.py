@@ -1,8 +1,6 @@
 """Physical plans: Python stays out of the hot path, scans are pruned, results
 do not depend on partitioning."""
 
-from pyspark.sql import functions as F
-
 from revlens.operators import prepare as P
 from revlens.plans import mine, serve
 from revlens.sources.tables import read_table
