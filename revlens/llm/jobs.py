@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revlens.llm import bpe, exact_dedup, mixing
+from revlens.llm import bpe, exact_dedup, mixing, quality, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -20,6 +21,33 @@ def vocabulary(spark: SparkSession, folder: str | None = None) -> list[bytes]:
     return bpe.read_ranks(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
+def _fold(folds: int):
+    """Number from 0 to ``folds`` - 1 that the doc_id decides; documents with 0 are held out."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def labels(spark: SparkSession, root: str) -> DataFrame:
+    """Labels to learn from: those of documents that are not held out."""
+    return spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").where(_fold(5) != 0)
+
+
+def _scored(texts: DataFrame, score, threshold: float) -> DataFrame:
+    return (texts.select("doc_id", (_fold(5) == 0).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is good, and whether it is kept."""
+    texts = documents(spark, root)
+    return _scored(texts, quality.score(quality.fit(texts, labels(spark, root)), "text"), quality.KEEP)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is toxic."""
+    texts = documents(spark, root)
+    return _scored(texts, toxicity.score(toxicity.fit(texts, labels(spark, root)), "text"), 0.5)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document a mix of the sources takes."""
     return mixing.mix(documents(spark, root))
