@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, exact_dedup, mixing, quality, toxicity
+from revlens.llm import bpe, exact_dedup, mixing, perplexity, quality, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -61,3 +61,8 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every text, encoded and decoded again."""
     return bpe.round_trip(documents(spark, root), vocabulary(spark))
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Plain counts of every document and whether rules and perplexity keep it."""
+    return perplexity.judge(documents(spark, root))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -50,3 +51,34 @@ def count_words(texts: pa.Array) -> np.ndarray:
         total = np.concatenate([[0], np.cumsum(first, dtype=np.int64)])
         counts.append(total[offsets[1:]] - total[offsets[:-1]])
     return np.concatenate(counts)
+
+
+@dataclass
+class Words:
+    """Words of consecutive texts: each distinct one once, and the texts as numbers of words."""
+
+    distinct: pa.Array
+    codes: np.ndarray
+    #: Where each text starts in ``codes``, and where the last one ends.
+    offsets: np.ndarray
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """Sum over each text's words of the value of each distinct word."""
+        sums = np.concatenate([[0.0], np.cumsum(values[self.codes])])
+        return sums[self.offsets[1:]] - sums[self.offsets[:-1]]
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Words of binary ``texts``."""
+    parts = pc.ascii_split_whitespace(texts.view(pa.large_string()))
+    encoded = parts.flatten().dictionary_encode()
+    codes, offsets = encoded.indices.to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False))])
+    # White space at either end of a text leaves an empty part, which is no word.
+    lengths = pc.binary_length(encoded.dictionary).to_numpy(zero_copy_only=False)
+    if len(lengths) and lengths.min() == 0:
+        empty = int(np.argmin(lengths))
+        word = codes != empty
+        offsets = np.concatenate([[0], np.cumsum(word)])[offsets]
+        codes = codes[word] - (codes[word] > empty)
+        return Words(encoded.dictionary.take(pa.array(np.delete(np.arange(len(lengths)), empty))), codes, offsets)
+    return Words(encoded.dictionary, codes, offsets)
