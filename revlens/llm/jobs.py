@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, exact_dedup, mixing, perplexity, quality, toxicity
+from revlens.llm import bpe, exact_dedup, mixing, perplexity, ppm, quality, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -66,3 +66,10 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Plain counts of every document and whether rules and perplexity keep it."""
     return perplexity.judge(documents(spark, root))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document; a tenth of them is not learned from."""
+    held_out = _fold(10) == 0
+    scores = ppm.score(documents(spark, root), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
