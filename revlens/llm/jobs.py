@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, exact_dedup, mixing, perplexity, ppm, quality, toxicity
+from revlens.llm import bpe, exact_dedup, mixing, near_dedup, perplexity, ppm, quality, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -73,3 +73,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = _fold(10) == 0
     scores = ppm.score(documents(spark, root), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which document stays of each group of near-duplicates."""
+    return near_dedup.find_groups(documents(spark, root))
