@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, exact_dedup, mixing, near_dedup, perplexity, ppm, quality, toxicity
+from revlens.llm import bpe, chat, exact_dedup, mixing, near_dedup, perplexity, ppm, quality, sharding, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -78,3 +78,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which document stays of each group of near-duplicates."""
     return near_dedup.find_groups(documents(spark, root))
+
+
+def even_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document."""
+    return sharding.assign(documents(spark, root))
+
+
+def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Chat training rows for every speaker of every conversation."""
+    return chat.perspectives(spark.read.parquet(f"{root.rstrip('/')}/conversations.parquet"))
