@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from revlens.llm.store import Workspace
+from revlens.llm.store import Workspace, keep_one
 from revlens.llm.text import as_binary, slices
 
 #: Bytes compared in the first round; each later round takes WIDER times as many.
@@ -99,10 +99,4 @@ def find_copies(documents: DataFrame) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each group of equal texts, all columns kept."""
-    work = Workspace(documents.sparkSession, "drop-copies")
-    copies = find_copies(documents).where("group_size > 1").select(F.col("doc_id").alias("copy_id"), F.col("kept").alias("copy_kept")).distinct()
-    copies = work.small(work.save(copies, "copies"))
-    marked = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("copy_id")), "left")
-    alone = marked.where("copy_kept is null").select(documents.columns)
-    # Repeated rows share their doc_id, so one of them is taken here.
-    return alone.unionByName(marked.where("copy_kept").select(documents.columns).dropDuplicates(["doc_id"]))
+    return keep_one(documents, find_copies(documents))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from revlens.llm.store import Workspace
+from revlens.llm.store import Workspace, keep_one
 from revlens.llm.text import Words, buffer, slices, split_words
 
 RUN = 5
@@ -175,3 +175,8 @@ def find_groups(documents: DataFrame, similar: float = SIMILAR) -> DataFrame:
     return signed.select("doc_id", *_KEYS).join(groups, [*_KEYS], "left").select(
         "doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id")))
+
+
+def drop_copies(documents: DataFrame, similar: float = SIMILAR) -> DataFrame:
+    """``documents`` with one row of each group of near-duplicates, all columns kept."""
+    return keep_one(documents, find_groups(documents, similar))

@@ -89,8 +89,8 @@ def sample_labels(labels: DataFrame, label: str, most: int) -> DataFrame:
 def fit(documents: DataFrame, labels: DataFrame, most: int = LABELLED) -> Discriminant:
     """Fit on the documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) covers.
 
-    Only sums and sums of products leave the executors.  Without both classes
-    the model has nothing to tell apart, and a ValueError says so."""
+    Only sums and sums of products leave the executors.  Without documents of both
+    classes all texts get the same score: 0 if there are only bad ones, else 1."""
     sample = F.broadcast(sample_labels(labels, "quality", most))  # at most ``most`` pairs of numbers
     found = documents.select("doc_id", "text").join(sample, "doc_id").select("label", statistics("text").alias("x"))
     width = len(STATISTICS)
@@ -99,7 +99,8 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = LABELLED) -> Discri
         F.count(F.lit(1)).alias("n"), F.array(*[F.sum(F.col("x")[i]) for i in range(width)]).alias("s"),
         F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i, j in pairs]).alias("p")).collect()}
     if len(rows) < 2:
-        raise ValueError("labelled documents of both classes are needed")
+        only = 0.0 if 0 in rows else 1.0
+        return Discriminant(np.zeros((2, width)), np.zeros((2, width, width)), np.array([0.0, 1e3 * (2 * only - 1)]))
     products = np.zeros((2, width, width))
     for label, row in rows.items():
         for (i, j), value in zip(pairs, row["p"]):

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from revlens.session import checkpoint_dir
 
-#: A table of at most this many bytes, as measured after writing it, is sent to every executor.
-BROADCAST_BYTES = 32 << 20
+#: A table that takes at most this many bytes in storage is sent to every executor.  Rows in
+#: memory take several times as much.
+BROADCAST_BYTES = 12 << 20
 
 
 class Workspace:
@@ -45,5 +46,17 @@ class Workspace:
 
         A larger table is joined by key; Spark then splits skewed partitions."""
         fs, path = self._path(self._names[id(saved)])
-        # Stored columns are compressed; rows in memory take several times as much.
-        return F.broadcast(saved) if fs.getContentSummary(path).getLength() * 8 <= BROADCAST_BYTES * 4 else saved
+        return F.broadcast(saved) if fs.getContentSummary(path).getLength() <= BROADCAST_BYTES else saved
+
+
+def keep_one(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """``documents`` with one row of each group of copies, all columns kept.
+
+    ``groups`` has ``doc_id``, ``group_size`` and ``kept`` for every document."""
+    work = Workspace(documents.sparkSession, "keep-one")
+    copies = groups.where("group_size > 1").select(F.col("doc_id").alias("copy_id"), F.col("kept").alias("copy_kept")).distinct()
+    copies = work.small(work.save(copies, "copies"))
+    marked = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("copy_id")), "left")
+    alone = marked.where("copy_kept is null").select(documents.columns)
+    # Repeated rows share their doc_id, so one of them is taken here.
+    return alone.unionByName(marked.where("copy_kept").select(documents.columns).dropDuplicates(["doc_id"]))

@@ -78,7 +78,7 @@ def _weights(counts: DataFrame) -> dict[bytes, float]:
     total = counts.agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).first()
     sizes = [total["n0"] or 0, total["n1"] or 0]
     if not all(sizes):
-        raise ValueError("labelled documents of both classes are needed")
+        return {}
     both = F.col("n0") + F.col("n1")
     own = []
     for k in (0, 1):
@@ -112,7 +112,8 @@ def fit(documents: DataFrame, labels: DataFrame) -> Contrast:
     """Fit on the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     A quarter of them, by hash, is not counted but used to turn likelihoods into
-    probabilities.  Both samples are bounded; see COUNTED and FITTED."""
+    probabilities.  Both samples are bounded; see COUNTED and FITTED.  Without
+    documents of both classes all texts get the same score."""
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     apart = F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(4)) == 0
     texts = documents.select("doc_id", "text")
