@@ -26,7 +26,9 @@ from revlens.llm.text import slices
 #: How texts are cut before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
+#: Pieces encoded in one call; the library's result takes about a kilobyte for each.
+TOGETHER = 5_000
 
 
 def byte_characters() -> list[str]:
@@ -66,8 +68,10 @@ class Codec:
         if len(self.pieces) + len(new) > REMEMBERED:
             self.pieces.clear()
             new = list(set().union(*cut))
-        encoded = self.library.encode_batch_fast(new, add_special_tokens=False)
-        self.pieces.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(new, encoded))
+        for i in range(0, len(new), TOGETHER):
+            part = new[i:i + TOGETHER]
+            encoded = self.library.encode_batch_fast(part, add_special_tokens=False)
+            self.pieces.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(part, encoded))
         return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
 
     def decode(self, ids: bytes) -> bytes:
@@ -102,13 +106,17 @@ def token_column(spark: SparkSession, tokens: list[bytes], text: Column | str, w
         return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *values]), pa.int32()))
 
     kind = "struct<tokens:array<int>,starts:array<int>>" if with_offsets else "array<int>"
+    numbers = pa.list_(pa.int32())
+    kind_of_result = pa.struct([("tokens", numbers), ("starts", numbers)]) if with_offsets else numbers
 
     @F.arrow_udf(kind)
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
-        ids = [x for part in slices(texts) for x in codec.encode([t.decode() for t in part.to_pylist()])]
-        tokens = lists([np.frombuffer(x, "<i4") for x in ids])
-        return pa.StructArray.from_arrays([tokens, lists([codec.offsets(x) for x in ids])], ["tokens", "starts"]) if with_offsets else tokens
+        codec, found = _codec(shared.value), [pa.array([], kind_of_result)]
+        for part in slices(texts):
+            ids = codec.encode([t.decode() for t in part.to_pylist()])
+            tokens = lists([np.frombuffer(x, "<i4") for x in ids])
+            found.append(pa.StructArray.from_arrays([tokens, lists([codec.offsets(x) for x in ids])], ["tokens", "starts"]) if with_offsets else tokens)
+        return pa.concat_arrays(found)
 
     return encode(text)
 
