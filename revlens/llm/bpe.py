@@ -26,9 +26,11 @@ from revlens.llm.text import slices
 #: How texts are cut before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Pieces encoded in one call; the library's result takes about a kilobyte for each.
 TOGETHER = 5_000
+#: Text cut into pieces at once.
+SLICE_BYTES = 1 << 20
 
 
 def byte_characters() -> list[str]:
@@ -112,7 +114,7 @@ def token_column(spark: SparkSession, tokens: list[bytes], text: Column | str, w
     @F.arrow_udf(kind)
     def encode(texts: pa.Array) -> pa.Array:
         codec, found = _codec(shared.value), [pa.array([], kind_of_result)]
-        for part in slices(texts):
+        for part in slices(texts, SLICE_BYTES):
             ids = codec.encode([t.decode() for t in part.to_pylist()])
             tokens = lists([np.frombuffer(x, "<i4") for x in ids])
             found.append(pa.StructArray.from_arrays([tokens, lists([codec.offsets(x) for x in ids])], ["tokens", "starts"]) if with_offsets else tokens)
@@ -149,7 +151,7 @@ def round_trip(documents: DataFrame, tokens: list[bytes]) -> DataFrame:
 
         codec = _codec(shared.value)
         rows = []
-        for part in slices(texts):
+        for part in slices(texts, SLICE_BYTES):
             for ids in codec.encode([t.decode() for t in part.to_pylist()]):
                 rows.append((len(ids) // 4, hashlib.sha256(ids).digest(), hashlib.sha256(codec.decode(ids)).digest()))
         counts, ids, decoded = zip(*rows) if rows else ((), (), ())

@@ -33,6 +33,8 @@ BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
 #: Bands with at most so many texts compare all of them.
 SMALL = 8
+#: Text signed at once; its runs take about thirty times as much memory.
+SLICE_BYTES = 2 << 20
 _KEYS = ("words1", "words2")
 
 
@@ -105,7 +107,7 @@ _SIGNED = StructType([StructField("words1", LongType()), StructField("words2", L
 def _sign(texts: pa.Array) -> pa.Array:
     """Hashes of each text's words, of its bands, and its runs."""
     rows = [pa.array([], pa.struct([("words1", pa.int64()), ("words2", pa.int64()), ("bands", pa.list_(pa.int64())), ("runs", pa.list_(pa.int32()))]))]
-    for part in slices(pc.ascii_lower(texts.cast(pa.large_string()))):
+    for part in slices(pc.ascii_lower(texts.cast(pa.large_string())), SLICE_BYTES):
         text, run, count, wholes = _runs(split_words(part))
         taken = registers(text, run, 1 + np.log(count), len(part)).reshape(len(part), BANDS, ROWS)
         band = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(part), 1))
