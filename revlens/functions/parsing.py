@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from revlens.config import NULL_TOKENS
 
-# A whole decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+# A whole decimal number (\z: a final line break is junk too): optional sign, digits with an optional fraction, optional exponent.
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # 'YYYY-MM-DD' with an optional ' HH:MM:SS'.
-TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})( (\d{2}):(\d{2}):(\d{2}))?$"
+TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})( (\d{2}):(\d{2}):(\d{2}))?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,8 +34,13 @@ def null_tokens_sql(c: str, tokens=NULL_TOKENS) -> str:
     return f"CASE WHEN {c} IN ({', '.join(_sql_literal(t) for t in tokens)}) THEN NULL ELSE {c} END"
 
 
+def _finite_sql(value: str) -> str:
+    """``value``, or NULL for numbers too large for a double."""
+    return f"nullif(nullif({value}, double('Infinity')), double('-Infinity'))"
+
+
 def parse_number_sql(c: str) -> str:
-    return f"CASE WHEN {c} RLIKE {_sql_literal(DECIMAL_PATTERN)} THEN try_cast({c} AS DOUBLE) END"
+    return f"CASE WHEN {c} RLIKE {_sql_literal(DECIMAL_PATTERN)} THEN {_finite_sql(f'try_cast({c} AS DOUBLE)')} END"
 
 
 def null_tokens(c: Column | str, tokens=NULL_TOKENS) -> Column:
@@ -52,7 +57,8 @@ def parse_number(c: Column | str) -> Column:
     """DOUBLE from whole decimal text; anything else ('five', '4,5', '$3') is NULL."""
     if isinstance(c, str):
         return F.expr(parse_number_sql(_name(c)))
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    value = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def parse_flag(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from revlens.plans.common import stage, table
 from revlens.plans.mine import mentions_frame, prototypes, text_features_frame
 from revlens.plans.prepare import review_master_frame
 from revlens.session import output_root
-from revlens.sources.io import new_version, read_latest, write_version
+from revlens.sources.io import new_version, write_version
 
 SCORING_COLUMNS = S.AGGREGATE_COLUMNS + (
     "relevance_label", "log_review_count", "sqrt_review_count", "rating_x_helped", "rating_x_net",
@@ -69,8 +69,8 @@ def build_scoring_table(spark: SparkSession, root: str) -> DataFrame:
     base = f"{output_root(spark)}/ml_scoring_table"
     version = new_version()
     write_version(encoders_frame(spark, root), f"{base}_encoders", version=version)
-    write_version(scoring_frame(spark, root), base, partition_by=["concern"], version=version)
-    return read_latest(spark, base).select(*SCORING_COLUMNS)
+    written = write_version(scoring_frame(spark, root), base, partition_by=["concern"], version=version)
+    return spark.read.parquet(written).select(*SCORING_COLUMNS)
 
 
 def feature_encoders(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from revlens.operators import mining as M
 from revlens.plans.common import stage, table
 from revlens.plans.prepare import review_master_frame
 from revlens.session import output_root
-from revlens.sources.io import read_latest, write_version
+from revlens.sources.io import write_version
 
 REVIEW_ATTRIBUTES = (
     "review_id", "author_id", "product_id", "product_name_final", "brand_name_final", "rating",
@@ -111,8 +111,7 @@ def build_review_text_features(spark: SparkSession, root: str) -> DataFrame:
     """Per review: texts plus rule, semantic and final label lists; written as a table."""
     df = text_features_frame(spark, root)
     target = f"{output_root(spark)}/review_text_features"
-    write_version(df, target)
-    return read_latest(spark, target)
+    return spark.read.parquet(write_version(df, target))
 
 
 def coverage(features: DataFrame) -> DataFrame:
@@ -156,6 +155,6 @@ def mine_review_concerns(spark: SparkSession, root: str) -> DataFrame:
     ``concern_coverage``)."""
     mentions = mentions_frame(spark, root).select(*MENTION_COLUMNS)
     base = output_root(spark)
-    write_version(mentions, f"{base}/review_concern_level")
+    written = write_version(mentions, f"{base}/review_concern_level")
     write_version(text_features_frame(spark, root), f"{base}/review_text_features")
-    return read_latest(spark, f"{base}/review_concern_level")
+    return spark.read.parquet(written)

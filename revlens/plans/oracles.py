@@ -15,7 +15,7 @@ from revlens.functions.text import WS
 from revlens.sources.tables import CATALOG_COLUMNS, REVIEW_COLUMNS
 
 _TOKENS = ", ".join("'" + t + "'" for t in NULL_TOKENS)
-_DEC = DECIMAL_PATTERN.strip("^$")
+_DEC = DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z")
 
 
 def _nt(c: str) -> str:

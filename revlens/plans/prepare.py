@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.operators import prepare as P
 from revlens.plans.common import stage, table
 from revlens.session import output_root
-from revlens.sources.io import read_latest, write_version
+from revlens.sources.io import write_version
 
 TYPED_REVIEW_COLUMNS = (
     "source_file", "author_id", "rating", "is_recommended", "helpfulness", "total_feedback_count",
@@ -34,16 +34,14 @@ def build_review_master(spark: SparkSession, root: str) -> DataFrame:
     rows as read back."""
     df = review_master_frame(spark, root)
     target = f"{output_root(spark)}/review_master"
-    write_version(df, target)
-    return read_latest(spark, target)
+    return spark.read.parquet(write_version(df, target))
 
 
 def build_product_master(spark: SparkSession, root: str) -> DataFrame:
     """Write the product master (catalogue text, renamed, with canonical copies)."""
     df = P.product_master(table(spark, root, "product_catalog"))
     target = f"{output_root(spark)}/product_master"
-    write_version(df, target)
-    return read_latest(spark, target)
+    return spark.read.parquet(write_version(df, target))
 
 
 def typed_product_catalog(spark: SparkSession, root: str) -> DataFrame:

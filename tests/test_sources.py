@@ -40,3 +40,16 @@ def test_versioned_writes_expose_latest_committed(spark):
     write_version(spark.createDataFrame([(2,)], "x int"), folder, version="000000000000002-b", commit=False)
     assert committed_versions(spark, folder) == ["000000000000001-a"]
     assert [r.x for r in read_latest(spark, folder).collect()] == [1]
+
+
+def test_job_returns_its_own_version(spark, small, tmp_path, monkeypatch):
+    """Another run may publish a newer version before this one reads."""
+    from revlens.plans import prepare
+
+    def write_then_lose_the_race(df, target, **options):
+        written = write_version(df, target, **options)
+        write_version(df.limit(1), target)
+        return written
+
+    monkeypatch.setattr(prepare, "write_version", write_then_lose_the_race)
+    assert prepare.build_product_master(spark, small).count() > 1

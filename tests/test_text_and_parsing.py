@@ -59,3 +59,10 @@ def test_raw_text_and_strip(spark):
 def test_rating_category(spark):
     assert one(spark, rating_category, [4.0, 3.5, 3.0, 2.0, 5.0], "double") == \
         ["positive", "negative", "neutral", "negative", "positive"]
+
+
+def test_line_breaks_and_overflow_are_junk(spark):
+    cells = spark.createDataFrame([("4",), ("4\n",), ("1e999",), ("-1e999",), ("2020-01-01\n",), ("2020-01-01",)], "x string")
+    rows = cells.select(parse_number("x").alias("a"), parse_number(F.col("x")).alias("b"), parse_timestamp("x").isNotNull().alias("t")).collect()
+    assert [row.a for row in rows] == [row.b for row in rows] == [4.0, None, None, None, None, None]
+    assert [row.t for row in rows] == [False] * 5 + [True]
