@@ -34,13 +34,9 @@ def null_tokens_sql(c: str, tokens=NULL_TOKENS) -> str:
     return f"CASE WHEN {c} IN ({', '.join(_sql_literal(t) for t in tokens)}) THEN NULL ELSE {c} END"
 
 
-def _finite_sql(value: str) -> str:
-    """``value``, or NULL for numbers too large for a double."""
-    return f"nullif(nullif({value}, double('Infinity')), double('-Infinity'))"
-
-
 def parse_number_sql(c: str) -> str:
-    return f"CASE WHEN {c} RLIKE {_sql_literal(DECIMAL_PATTERN)} THEN {_finite_sql(f'try_cast({c} AS DOUBLE)')} END"
+    value = f"try_cast({c} AS DOUBLE)"
+    return f"CASE WHEN {c} RLIKE {_sql_literal(DECIMAL_PATTERN)} AND abs({value}) < double('Infinity') THEN {value} END"
 
 
 def null_tokens(c: Column | str, tokens=NULL_TOKENS) -> Column:
