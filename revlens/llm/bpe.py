@@ -27,7 +27,7 @@ from revlens.llm.text import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces a worker remembers before it starts afresh.
 REMEMBERED = 150_000
-#: Pieces encoded in one call; the library's result takes about a kilobyte for each.
+#: Pieces encoded in one call, whose result also has offsets and masks.
 TOGETHER = 5_000
 #: Text cut into pieces at once.
 SLICE_BYTES = 1 << 20
@@ -72,8 +72,10 @@ class Codec:
             new = list(set().union(*cut))
         for i in range(0, len(new), TOGETHER):
             part = new[i:i + TOGETHER]
-            encoded = self.library.encode_batch_fast(part, add_special_tokens=False)
-            self.pieces.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(part, encoded))
+            encoded = self.library.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4").tobytes()
+            ends = (4 * np.searchsorted(encoded.word_ids, np.arange(len(part) + 1))).tolist()
+            self.pieces.update((piece, ids[start:end]) for piece, start, end in zip(part, ends, ends[1:]))
         return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
 
     def decode(self, ids: bytes) -> bytes:
