@@ -11,6 +11,7 @@ Groups are what such links connect.
 
 Texts with the same words are handled once.  In a band that many texts share, each
 is compared with a few random members, drawn anew for every band, and not with all.
+Texts of such bands are also compared if they share runs that few others have.
 
 Texts of fewer than five words have one run, the whole text.  Null texts count as
 empty; all texts without words are copies of each other.  Repeated rows are copies."""
@@ -122,16 +123,30 @@ def _sign(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(rows)
 
 
-def _candidates(banded: DataFrame) -> DataFrame:
-    """Pairs of texts (``a`` < ``b``) to compare, from ``band`` and ``text``."""
-    order = F.struct(F.xxhash64("band", "text").alias("o"), "text")
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("low"), F.max(order).alias("high")).where("n > 1")
+def _candidates(banded: DataFrame, signed: DataFrame, work: Workspace) -> DataFrame:
+    """Pairs of texts (``a`` < ``b``) to compare, from ``band`` and ``text``, and the texts' runs (``row``, ``runs``)."""
+    order = F.xxhash64("band", "text")
+    shared = work.save(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min_by("text", order).alias("low"), F.max_by("text", order).alias("high"))
+                       .where("n > 1"), "shared")
     # Two random members of each band meet all others; bands of few texts also compare the rest.
-    met = banded.join(shared, "band")
-    stars = met.select("text", F.explode(F.array("low.text", "high.text")).alias("other"))
+    met = banded.join(work.small(shared), "band")
+    stars = met.select("text", F.explode(F.array("low", "high")).alias("other"))
     few = met.where(F.col("n").between(4, SMALL)).groupBy("band").agg(F.sort_array(F.collect_list("text")).alias("all"))
     rest = few.select(F.posexplode("all").alias("i", "text"), "all").select("text", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("other"))
-    return stars.unionByName(rest).where("text != other").select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")).distinct()
+    crowd = work.small(work.save(met.where(F.col("n") > SMALL).select(F.col("text").alias("row")).distinct(), "crowd"))
+    pairs = stars.unionByName(rest).unionByName(_by_rare_runs(signed.select("row", "runs").join(crowd, "row")))
+    return pairs.where("text != other").select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")).distinct()
+
+
+def _by_rare_runs(texts: DataFrame) -> DataFrame:
+    """Pairs among texts of crowded bands, which often share no more than a common passage.
+
+    Near-duplicates among them also share runs that few others have.  Each such
+    run names two random texts that have it."""
+    order = F.xxhash64("run", "row")
+    return (texts.select("row", F.explode("runs").alias("run")).groupBy("run")
+            .agg(F.count(F.lit(1)).alias("n"), F.min_by("row", order).alias("text"), F.max_by("row", order).alias("other"))
+            .where(F.col("n").between(2, SMALL)).select("text", "other").distinct())
 
 
 def components(links: DataFrame, work: Workspace) -> DataFrame:
@@ -162,7 +177,7 @@ def find_groups(documents: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     single = work.small(work.save(texts.select("text"), "single"))
     banded = signed.select(F.col("row").alias("text"), "bands").join(single, "text").select("text", F.explode("bands").alias("band"))
-    pairs = work.save(_candidates(banded), "pairs")
+    pairs = work.save(_candidates(banded, signed, work), "pairs")
     wanted = work.small(work.save(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "wanted"))
     runs = work.save(signed.select("row", "runs").join(wanted, "row"), "runs")
     compared = (pairs.join(runs.select(F.col("row").alias("a"), F.col("runs").alias("runs_a")), "a")

@@ -64,3 +64,15 @@ def test_near_copies_equal_brute_force(spark, texts):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.find_copies(none).count() == near_dedup.find_groups(none).count() == 0
+
+
+def test_near_copies_within_a_crowd(spark):
+    """Every text holds the same long passage, and each has one near copy."""
+    pick = random.Random(11)
+    word = lambda: f"w{pick.randrange(10**9)}"
+    passage, rows = " ".join(word() for _ in range(150)), []
+    for pair in range(400):
+        own = [word() for _ in range(20)]
+        rows += [(2 * pair, " ".join([passage, *own, *(word() for _ in range(19))]), "s"), (2 * pair + 1, " ".join([passage, *own, *(word() for _ in range(19))]), "s")]
+    found = near_dedup.find_groups(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted((row.doc_id, row.group_id) for row in found) == [(i, i | 1) for i in range(800)]
