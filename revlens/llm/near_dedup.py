@@ -9,9 +9,10 @@ are taken.  Texts that agree in a band of registers are candidates; a candidate
 a near-duplicate if the exact Jaccard similarity of the sets is at least 0.8.
 Groups are what such links connect.
 
-Texts with the same words are handled once.  In a band that many texts share, each
-is compared with a few random members, drawn anew for every band, and not with all.
-Texts of such bands are also compared if they share runs that few others have.
+Texts with the same words are handled once.  In a band that many texts share, those
+that share a run few others have are compared.  Texts made up of common runs meet
+the most typical ones of their band first, and then only texts outside their group,
+until no pair is left that could still connect two groups.
 
 Texts of fewer than five words have one run, the whole text.  Null texts count as
 empty; all texts without words are copies of each other.  Repeated rows are copies."""
@@ -24,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.window import Window
 
 from revlens.llm.store import Workspace, keep_one
 from revlens.llm.text import Words, buffer, slices, split_words
@@ -34,6 +36,8 @@ BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
 #: Bands with at most so many texts compare all of them.
 SMALL = 8
+#: Texts of a crowded band that meet all others in one round, at most.
+MOST_CENTRES = 1000
 #: Text signed at once; its runs take about thirty times as much memory.
 SLICE_BYTES = 2 << 20
 _KEYS = ("words1", "words2")
@@ -123,30 +127,83 @@ def _sign(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(rows)
 
 
-def _candidates(banded: DataFrame, signed: DataFrame, work: Workspace) -> DataFrame:
-    """Pairs of texts (``a`` < ``b``) to compare, from ``band`` and ``text``, and the texts' runs (``row``, ``runs``)."""
-    order = F.xxhash64("band", "text")
-    shared = work.save(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min_by("text", order).alias("low"), F.max_by("text", order).alias("high"))
-                       .where("n > 1"), "shared")
-    # Two random members of each band meet all others; bands of few texts also compare the rest.
-    met = banded.join(work.small(shared), "band")
-    stars = met.select("text", F.explode(F.array("low", "high")).alias("other"))
-    few = met.where(F.col("n").between(4, SMALL)).groupBy("band").agg(F.sort_array(F.collect_list("text")).alias("all"))
-    rest = few.select(F.posexplode("all").alias("i", "text"), "all").select("text", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("other"))
-    crowd = work.small(work.save(met.where(F.col("n") > SMALL).select(F.col("text").alias("row")).distinct(), "crowd"))
-    pairs = stars.unionByName(rest).unionByName(_by_rare_runs(signed.select("row", "runs").join(crowd, "row")))
-    return pairs.where("text != other").select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")).distinct()
+def _all_pairs(lists: DataFrame) -> DataFrame:
+    """Every two members (``a`` < ``b``) of the short sorted lists ``all``."""
+    return (lists.select("all").distinct().select(F.posexplode("all").alias("i", "a"), "all")
+            .select("a", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("b")))
+
+
+def _similar(pairs: DataFrame, signed: DataFrame, similar: float, work: Workspace, name: str) -> DataFrame:
+    """Those of the ``pairs`` (``a``, ``b``) whose runs have a Jaccard similarity of at least ``similar``."""
+    pairs = work.save(pairs.distinct(), f"pairs-{name}")
+    wanted = work.small(work.save(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), f"wanted-{name}"))
+    runs = work.save(signed.select("row", "runs").join(wanted, "row"), f"runs-{name}")
+    compared = (pairs.join(runs.select(F.col("row").alias("a"), F.col("runs").alias("runs_a")), "a")
+                .join(runs.select(F.col("row").alias("b"), F.col("runs").alias("runs_b")), "b")
+                .withColumn("common", F.size(F.array_intersect("runs_a", "runs_b"))))
+    links = compared.where(F.col("common") >= similar * (F.size("runs_a") + F.size("runs_b") - F.col("common"))).select("a", "b")
+    links = work.save(links, f"links-{name}")
+    work.drop(runs)
+    return links
 
 
-def _by_rare_runs(texts: DataFrame) -> DataFrame:
-    """Pairs among texts of crowded bands, which often share no more than a common passage.
+def _roots(banded: DataFrame, signed: DataFrame, similar: float, work: Workspace) -> DataFrame:
+    """Group (``root``) of each ``text`` that has near-duplicates among those it shares a band with.
 
-    Near-duplicates among them also share runs that few others have.  Each such
-    run names two random texts that have it."""
-    order = F.xxhash64("run", "row")
-    return (texts.select("row", F.explode("runs").alias("run")).groupBy("run")
-            .agg(F.count(F.lit(1)).alias("n"), F.min_by("row", order).alias("text"), F.max_by("row", order).alias("other"))
-            .where(F.col("n").between(2, SMALL)).select("text", "other").distinct())
+    ``banded`` has ``band`` and ``text``, ``signed`` the texts' runs (``row``, ``runs``)."""
+    shared = work.save(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared")
+    met = banded.join(work.small(shared), "band")
+    few = met.where(F.col("n") <= SMALL).groupBy("band").agg(F.sort_array(F.collect_list("text")).alias("all"))
+
+    # Texts of crowded bands are compared if they share a run that few of them have.
+    crowded = met.where(F.col("n") > SMALL).select("band", "text")
+    crowd = work.small(work.save(crowded.select(F.col("text").alias("row")).distinct(), "crowd"))
+    spread = signed.select("row", "runs").join(crowd, "row").select("row", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    held = work.save(spread.groupBy("run").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"), "held")
+    rare = work.small(work.save(held.where(F.col("holders") <= SMALL).select("run"), "rare"))
+    by_run = spread.join(rare, "run").groupBy("run").agg(F.sort_array(F.collect_list("row")).alias("all"))
+    pairs = _all_pairs(few).unionByName(_all_pairs(by_run))
+
+    # Near-duplicates without such a run share common ones only, which then make up most of either text.
+    common = work.small(work.save(held.where(F.col("holders") > SMALL), "common"))
+    plain = (spread.join(common, "run").groupBy(F.col("row").alias("text"))
+             .agg(F.first("size").alias("size"), F.count(F.lit(1)).alias("common"), (F.sum("holders") / F.first("size")).alias("usual"))
+             .where(F.col("common") >= similar * F.col("size")))
+    members = work.save(crowded.join(work.small(work.save(plain, "plain")), "text"), "members")
+    return _join_crowds(members, pairs, signed, similar, work)
+
+
+def _join_crowds(members: DataFrame, first: DataFrame, signed: DataFrame, similar: float, work: Workspace) -> DataFrame:
+    """Groups of texts, from the pairs of ``first`` and all that matter among the ``members`` of crowded bands.
+
+    In each round some texts of a band, those with the most usual runs first, meet
+    all others that are not yet in their group.  A band is finished when the texts
+    that have not had their turn are all in one group: every other pair was compared."""
+    left, step = members.withColumn("root", F.col("text")), 0
+    while True:
+        groups = left.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
+            F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+        groups = work.save(groups.where("groups > 1").drop("groups"), f"open-{step}")
+        if step and groups.isEmpty():
+            return roots
+        # Texts outside the largest group of their band have turns of their own.
+        outside = F.lit(step > 0) & (F.col("root") != F.col("largest"))
+        turn = F.row_number().over(Window.partitionBy("band", "outside").orderBy(F.desc("usual"), "text"))
+        centres = (left.join(work.small(groups), "band").withColumn("outside", outside).withColumn("turn", turn)
+                   .where(F.col("turn") <= min(32 ** step, MOST_CENTRES)).select("text").distinct())
+        centres = work.small(work.save(centres, f"centres-{step}"))
+        near = left.join(centres, "text").select("band", *(F.col(c).alias(f"{c}_") for c in ("text", "root", "size", "common")))
+        near = work.small(work.save(near, f"near-{step}"))
+        # Without a rare run in common, two texts share at most the common runs of either.
+        enough = F.least("common", "common_") * (1 + similar) >= similar * (F.col("size") + F.col("size_"))
+        pairs = left.join(near, "band").where((F.col("root") != F.col("root_")) & enough).select(F.least("text", "text_").alias("a"), F.greatest("text", "text_").alias("b"))
+        found = _similar(pairs if step else pairs.unionByName(first), signed, similar, work, str(step))
+        if not step or not found.isEmpty():
+            links = links.unionByName(found) if step else found
+            roots = components(links, Workspace(members.sparkSession, "near-groups"))
+        step += 1
+        left = left.drop("root").join(centres, "text", "left_anti").join(roots, "text", "left").withColumn("root", F.coalesce("root", "text"))
+        left = work.save(left, f"left-{step}")
 
 
 def components(links: DataFrame, work: Workspace) -> DataFrame:
@@ -177,14 +234,7 @@ def find_groups(documents: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     single = work.small(work.save(texts.select("text"), "single"))
     banded = signed.select(F.col("row").alias("text"), "bands").join(single, "text").select("text", F.explode("bands").alias("band"))
-    pairs = work.save(_candidates(banded, signed, work), "pairs")
-    wanted = work.small(work.save(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "wanted"))
-    runs = work.save(signed.select("row", "runs").join(wanted, "row"), "runs")
-    compared = (pairs.join(runs.select(F.col("row").alias("a"), F.col("runs").alias("runs_a")), "a")
-                .join(runs.select(F.col("row").alias("b"), F.col("runs").alias("runs_b")), "b")
-                .withColumn("common", F.size(F.array_intersect("runs_a", "runs_b"))))
-    links = compared.where(F.col("common") >= similar * (F.size("runs_a") + F.size("runs_b") - F.col("common"))).select("a", "b")
-    roots = components(links, work)
+    roots = _roots(banded, signed, similar, work)
 
     grouped = texts.join(roots, "text", "left").withColumn("root", F.coalesce("root", "text"))
     sizes = grouped.groupBy("root").agg(F.max("last").alias("group_id"), F.sum("copies").alias("group_size")).where("group_size > 1")

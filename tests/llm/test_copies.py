@@ -76,3 +76,17 @@ def test_near_copies_within_a_crowd(spark):
         rows += [(2 * pair, " ".join([passage, *own, *(word() for _ in range(19))]), "s"), (2 * pair + 1, " ".join([passage, *own, *(word() for _ in range(19))]), "s")]
     found = near_dedup.find_groups(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
     assert sorted((row.doc_id, row.group_id) for row in found) == [(i, i | 1) for i in range(800)]
+
+
+def test_variants_of_one_page_stay_with_it(spark):
+    """Each variant is near the page, though often not near the other variants."""
+    pick = random.Random(3)
+    page = [f"w{i}" for i in range(100)]
+    rows = [(0, " ".join(page), "s")]
+    for i in range(1, 301):
+        variant = list(page)
+        for place in pick.sample(range(100), 2):
+            variant[place] = f"v{pick.randrange(10**9)}"
+        rows.append((i, " ".join(variant), "s"))
+    found = near_dedup.find_groups(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert {row.group_id for row in found} == {300}
