@@ -99,4 +99,4 @@ def find_copies(documents: DataFrame) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each group of equal texts, all columns kept."""
-    return keep_one(documents, find_copies(documents))
+    return keep_one(documents, find_copies)

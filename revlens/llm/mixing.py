@@ -99,23 +99,24 @@ def _round(block: pd.DataFrame) -> pd.DataFrame:
     return block.assign(copies=copies).drop(columns="spread")
 
 
-def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE) -> DataFrame:
+def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, also: Sequence[str] = ()) -> DataFrame:
     """How much of each document the mix takes.
 
     Sources, by name and null last, weigh ``weights`` in turn and share ``share``
     times all words.  Returns one row per document: ``doc_id``, ``size`` (words),
     ``source_size``, ``target`` (words of its source in the mix), ``taken`` (words,
-    repeats counted), ``copies`` and ``rate`` (copies before rounding)."""
+    repeats counted), ``copies`` and ``rate`` (copies before rounding), and the
+    columns named in ``also``."""
     spark = documents.sparkSession
     work = Workspace(spark, "mixing")
-    sized = work.save(documents.select("doc_id", "source", words("text").alias("size")), "sizes")
+    sized = work.save(documents.select("doc_id", *also, "source", words("text").alias("size")), "sizes")
     histogram = work.save(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "histogram")
 
     # One row per source: the names of sources are configuration, not data that grows with the corpus.
     sources = histogram.groupBy("source").agg(F.sum("n").alias("documents"), F.sum(F.col("size") * F.col("n")).alias("source_size"),
                                               F.max("size").alias("longest")).orderBy(F.col("source").asc_nulls_last()).toPandas()
     if sources.empty:
-        return sized.selectExpr("doc_id", "size", "size source_size", "0D target", "size taken", "0L copies", "0D rate")
+        return sized.selectExpr("doc_id", "size", "size source_size", "0D target", "size taken", "0L copies", "0D rate", *also)
     sources["rank"] = np.arange(len(sources))
     sources["target"] = share_out(sources["source_size"], [weights[i % len(weights)] for i in sources["rank"]], share * sources["source_size"].sum())
     sources["longest"] = sources["longest"].clip(lower=1)
@@ -130,20 +131,19 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
              .withColumn("spread", F.xxhash64("doc_id"))
              .withColumn("rate", F.when(F.col("size") == 0, 0.0).otherwise(F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(MOST)))))
              .withColumn("block", F.pmod("spread", "blocks"))
-             .select("doc_id", "size", "source_size", "target", "rate", "spread", "rank", "block"))
+             .select("doc_id", "size", "source_size", "target", "rate", "spread", "rank", "block", *also))
     id_type = documents.schema["doc_id"].dataType.simpleString()
+    carried = "".join(f", {name} {documents.schema[name].dataType.simpleString()}" for name in also)
     rounded = rates.groupBy("rank", "block").applyInPandas(
-        _round, f"doc_id {id_type}, size bigint, source_size bigint, target double, rate double, rank int, block bigint, copies bigint")
-    return rounded.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "rate")
+        _round, f"doc_id {id_type}, size bigint, source_size bigint, target double, rate double, rank int, block bigint{carried}, copies bigint")
+    return rounded.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "rate", *also)
 
 
 def apply_mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE) -> DataFrame:
     """``documents`` as the mix takes them: each row as often as it has copies."""
     work = Workspace(documents.sparkSession, "apply-mix")
-    copies = mix(documents, weights, share).groupBy(F.col("doc_id").alias("mixed_id")).agg(
-        F.sum("copies").cast("int").alias("mixed_copies"), F.count(F.lit(1)).alias("mixed_rows"))
-    copies = work.small(work.save(copies.where("mixed_copies > 0"), "copies"))
-    taken = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    # Repeated rows share a doc_id: one of them stands for all, with the copies of all.
-    taken = taken.where("mixed_rows = 1").unionByName(taken.where("mixed_rows > 1").dropDuplicates(["doc_id"]))
-    return taken.withColumn("mixed_copies", F.explode(F.sequence(F.lit(1), "mixed_copies"))).select(documents.columns)
+    # Different texts may share a doc_id or have none, so rows are told apart by number.
+    numbered = work.save(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    copies = mix(numbered, weights, share, ["_row"]).where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies"))
+    taken = numbered.join(work.small(work.save(copies, "copies")), "_row")
+    return taken.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns)

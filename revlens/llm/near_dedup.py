@@ -246,4 +246,4 @@ def find_groups(documents: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
 def drop_copies(documents: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``documents`` with one row of each group of near-duplicates, all columns kept."""
-    return keep_one(documents, find_groups(documents, similar))
+    return keep_one(documents, lambda texts: find_groups(texts, similar))

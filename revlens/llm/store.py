@@ -6,6 +6,7 @@ later steps read only the columns they need."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,14 +50,13 @@ class Workspace:
         return F.broadcast(saved) if fs.getContentSummary(path).getLength() <= BROADCAST_BYTES else saved
 
 
-def keep_one(documents: DataFrame, groups: DataFrame) -> DataFrame:
+def keep_one(documents: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``documents`` with one row of each group of copies, all columns kept.
 
-    ``groups`` has ``doc_id``, ``group_size`` and ``kept`` for every document."""
+    ``find`` takes ``doc_id`` and ``text`` and returns ``doc_id`` and ``kept`` for every
+    document.  It is given ids with a row number, as different texts may share an id or have none."""
     work = Workspace(documents.sparkSession, "keep-one")
-    copies = groups.where("group_size > 1").select(F.col("doc_id").alias("copy_id"), F.col("kept").alias("copy_kept")).distinct()
-    copies = work.small(work.save(copies, "copies"))
-    marked = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("copy_id")), "left")
-    alone = marked.where("copy_kept is null").select(documents.columns)
-    # Repeated rows share their doc_id, so one of them is taken here.
-    return alone.unionByName(marked.where("copy_kept").select(documents.columns).dropDuplicates(["doc_id"]))
+    numbered = work.save(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = find(numbered.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
+    copies = work.small(work.save(groups.where("not kept").select("doc_id._row"), "copies"))
+    return numbered.join(copies, "_row", "left_anti").select(documents.columns)

@@ -90,3 +90,11 @@ def test_variants_of_one_page_stay_with_it(spark):
         rows.append((i, " ".join(variant), "s"))
     found = near_dedup.find_groups(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
     assert {row.group_id for row in found} == {300}
+
+
+@pytest.mark.parametrize("module", [exact_dedup, near_dedup])
+def test_texts_without_an_id_of_their_own_stay(spark, module):
+    rows = [(5, "copied"), (None, "copied"), (None, "first"), (None, "second"), (None, "second"), (7, "third"), (7, "fourth"), (8, "fourth")]
+    kept = module.drop_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(row.text for row in kept) == ["copied", "first", "fourth", "second", "third"]
+    assert {row.text: row.doc_id for row in kept}["copied"] == 5

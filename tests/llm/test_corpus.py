@@ -52,6 +52,12 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(documents.limit(0)).count() == 0
 
 
+def test_mix_takes_texts_that_share_an_id(spark):
+    rows = [(None if i % 2 else 1, f"text {i}" + " w" * (i % 9), "s") for i in range(200)]
+    taken = Counter(row.text for row in mixing.apply_mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect())
+    assert len(taken) > 150 and max(taken.values()) <= mixing.MOST
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, "x" * (20 + i * 37 % 400) + (str(i) if i % 5 else "")) for i in range(3000)] + [(5000, None), (5001, ""), (7, "x")]
     found = sharding.assign(spark.createDataFrame(rows, "doc_id bigint, text string")).toPandas()
