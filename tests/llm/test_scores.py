@@ -97,3 +97,12 @@ def test_quality_rules(documents):
         assert found[row.doc_id].n_symbols == sum(c in "#*$%&|<>" for c in text)
     assert not found[1000].kept and found[1000].base_failed
     assert np.mean([found[i].kept for i in range(400) if i % 3]) > 0.95
+
+
+def test_a_copied_text_does_not_narrow_the_band(spark):
+    pick = random.Random(2)
+    words = ["".join(pick.choices(["ka", "lo", "mi", "ter", "sun"], k=pick.randint(1, 3))) for _ in range(80)]
+    texts = [" ".join(pick.choices(words, k=60)) for _ in range(100)]
+    rows = [(i, text, "fr") for i, text in enumerate([*texts, *texts[:1] * 400])]
+    found = perplexity.judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert found.where("kept").count() == len(rows)
