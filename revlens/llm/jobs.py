@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, chat, exact_dedup, mixing, near_dedup, perplexity, ppm, quality, sharding, toxicity
+from revlens.llm import bpe, chat, divergence, exact_dedup, filter_audit, fingerprints, mixing, near_dedup, perplexity, ppm, quality, sharding, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -88,3 +88,19 @@ def even_shards(spark: SparkSession, root: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
     """Chat training rows for every speaker of every conversation."""
     return chat.perspectives(spark.read.parquet(f"{root.rstrip('/')}/conversations.parquet"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, before and after an edit, and how alike they are."""
+    return fingerprints.compare(documents(spark, root))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five plain filters remove from each language, in every order they could run in."""
+    marks = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+    return filter_audit.audit(filter_audit.judge(documents(spark, root), marks))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sources of each language differ in their terms, and which terms mark each source."""
+    return divergence.audit(documents(spark, root))
