@@ -125,7 +125,8 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(used > 0, 2 * same / np.maximum(used + same, 1), 1.0)
 
 
-_RESULT = "doc_id {id}, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+_RESULT = "doc_id {id}, n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
+_DIGESTS = ("edited_sha256", "fingerprint", "edited_fingerprint")
 
 
 def _edit(text: str, following: str) -> str:
@@ -138,9 +139,9 @@ def _describe(ids: pa.Array, texts: list[str], own: np.ndarray, following: list[
     """Result columns for ``texts`` and their fingerprints, with those that follow each."""
     edited = [_edit(*pair).encode() for pair in zip(texts, following)]
     changed = fingerprints(pa.array(edited, pa.large_binary()))
-    as_text = lambda registers: pa.array([row.tobytes().hex() for row in registers.astype(">u2")], pa.string())
-    return [ids, pa.array(map(len, texts), pa.int64()), pa.array([hashlib.sha256(text).hexdigest() for text in edited], pa.string()),
-            as_text(own), as_text(changed), pa.array(likeness(own, changed)), pa.array(likeness(own, next_))]
+    as_bytes = lambda registers: pa.array([row.tobytes() for row in registers.astype(">u2")], pa.binary())
+    return [ids, pa.array(map(len, texts), pa.int64()), pa.array([hashlib.sha256(text).digest() for text in edited], pa.binary()),
+            as_bytes(own), as_bytes(changed), pa.array(likeness(own, changed)), pa.array(likeness(own, next_))]
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +151,7 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "task", "edge", "edge_text"]
 
     def edge(ids: pa.Array, kind: str, text: str) -> pa.RecordBatch:
-        none = [pa.nulls(1, type_) for type_ in (pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2)]
+        none = [pa.nulls(1, type_) for type_ in (pa.int64(), *[pa.binary()] * 3, *[pa.float64()] * 2)]
         return pa.RecordBatch.from_arrays([ids, *none, pa.array([task], pa.int32()), pa.array([kind]), pa.array([text], pa.string())], names)
 
     for batch in batches:
@@ -200,4 +201,5 @@ def compare(documents: DataFrame) -> DataFrame:
     tasks = work.save(firsts.select("task", F.coalesce(F.lead("task").over(Window.orderBy("task")), F.min("task").over(Window.partitionBy())).alias("next")), "tasks")
     pairs = edges.where("edge = 'last'").withColumnRenamed("edge_text", "text").join(tasks, "task").join(firsts.withColumnRenamed("task", "next"), "next")
     columns = [field.split()[0] for field in result.split(", ")]
-    return found.where("edge is null").select(columns).unionByName(pairs.select("doc_id", "text", "following").mapInArrow(_describe_pairs, result))
+    whole = found.where("edge is null").select(columns).unionByName(pairs.select("doc_id", "text", "following").mapInArrow(_describe_pairs, result))
+    return whole.withColumns({name: F.lower(F.hex(name)) for name in _DIGESTS})
