@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import functools
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from revlens.llm.text import slices
+from revlens.llm.text import release, slices
 
 #: How texts are cut before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -91,9 +91,13 @@ class Codec:
         return character[starts].astype(np.int32)
 
 
+def _read_codec(vocabulary: bytes) -> Codec:
+    return Codec(map(base64.b64decode, vocabulary.split(b"\n")))
+
+
 @functools.lru_cache(maxsize=2)
 def _codec(vocabulary: bytes) -> Codec:
-    return Codec(map(base64.b64decode, vocabulary.split(b"\n")))
+    return _read_codec(vocabulary)
 
 
 def _shared(spark: SparkSession, tokens: list[bytes]):
@@ -114,13 +118,17 @@ def token_column(spark: SparkSession, tokens: list[bytes], text: Column | str, w
     kind_of_result = pa.struct([("tokens", numbers), ("starts", numbers)]) if with_offsets else numbers
 
     @F.arrow_udf(kind)
-    def encode(texts: pa.Array) -> pa.Array:
-        codec, found = _codec(shared.value), [pa.array([], kind_of_result)]
-        for part in slices(texts, SLICE_BYTES):
-            ids = codec.encode([t.decode() for t in part.to_pylist()])
-            tokens = lists([np.frombuffer(x, "<i4") for x in ids])
-            found.append(pa.StructArray.from_arrays([tokens, lists([codec.offsets(x) for x in ids])], ["tokens", "starts"]) if with_offsets else tokens)
-        return pa.concat_arrays(found)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _read_codec(shared.value)  # with all it remembers, it goes when the task ends
+        for texts in batches:
+            found = [pa.array([], kind_of_result)]
+            for part in slices(texts, SLICE_BYTES):
+                ids = codec.encode([t.decode() for t in part.to_pylist()])
+                tokens = lists([np.frombuffer(x, "<i4") for x in ids])
+                found.append(pa.StructArray.from_arrays([tokens, lists([codec.offsets(x) for x in ids])], ["tokens", "starts"]) if with_offsets else tokens)
+            yield pa.concat_arrays(found)
+        del codec
+        release()
 
     return encode(text)
 

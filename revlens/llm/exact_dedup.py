@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from revlens.llm.store import Workspace, keep_one
-from revlens.llm.text import as_binary, slices
+from revlens.llm.text import as_binary, release
 
 #: Bytes compared in the first round; each later round takes WIDER times as many.
 FIRST = 48
@@ -42,6 +42,8 @@ def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pc.binary_length(lowered).cast(pa.int64()), pc.binary_slice(lowered.cast(pa.binary()), 0, FIRST), pa.array(digests, pa.string())],
             ["doc_id", "length", "digit", "text_sha256"])
+        del lowered, digests
+        release()
 
 
 @F.arrow_udf(BinaryType())

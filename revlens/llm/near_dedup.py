@@ -176,18 +176,25 @@ def _roots(banded: DataFrame, signed: DataFrame, similar: float, work: Workspace
 def _join_crowds(members: DataFrame, first: DataFrame, signed: DataFrame, similar: float, work: Workspace) -> DataFrame:
     """Groups of texts, from the pairs of ``first`` and all that matter among the ``members`` of crowded bands.
 
-    In each round some texts of a band, those with the most usual runs first, meet
-    all others that are not yet in their group.  A band is finished when the texts
-    that have not had their turn are all in one group: every other pair was compared."""
-    left, step = members.withColumn("root", F.col("text")), 0
+    First each text meets one other, the text with the most usual runs in the largest of
+    its bands, which puts most copies of a page into one group.  Then, in each round, some
+    texts of a band, again the most usual ones first, meet all others that are not yet in
+    their group.  A band is finished when the texts that have not had their turn are all
+    in one group: every other pair was compared."""
+    bands = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max_by("text", F.struct("usual", "text")).alias("first"))
+    met = members.select("band", "text").join(work.small(work.save(bands, "bands")), "band").groupBy("text").agg(F.max_by("first", F.struct("n", "band")).alias("first"))
+    met = met.where("text != first").select(F.least("text", "first").alias("a"), F.greatest("text", "first").alias("b"))
+    links = _similar(first.unionByName(met), signed, similar, work, "first")
+    roots = components(links, Workspace(members.sparkSession, "near-groups"))
+    left, step = members.join(roots, "text", "left").withColumn("root", F.coalesce("root", "text")), 1
     while True:
         groups = left.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
             F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("groups"))
         groups = work.save(groups.where("groups > 1").drop("groups"), f"open-{step}")
-        if step and groups.isEmpty():
+        if groups.isEmpty():
             return roots
         # Texts outside the largest group of their band have turns of their own.
-        outside = F.lit(step > 0) & (F.col("root") != F.col("largest"))
+        outside = F.col("root") != F.col("largest")
         turn = F.row_number().over(Window.partitionBy("band", "outside").orderBy(F.desc("usual"), "text"))
         centres = (left.join(work.small(groups), "band").withColumn("outside", outside).withColumn("turn", turn)
                    .where(F.col("turn") <= min(32 ** step, MOST_CENTRES)).select("text").distinct())
@@ -197,9 +204,9 @@ def _join_crowds(members: DataFrame, first: DataFrame, signed: DataFrame, simila
         # Without a rare run in common, two texts share at most the common runs of either.
         enough = F.least("common", "common_") * (1 + similar) >= similar * (F.col("size") + F.col("size_"))
         pairs = left.join(near, "band").where((F.col("root") != F.col("root_")) & enough).select(F.least("text", "text_").alias("a"), F.greatest("text", "text_").alias("b"))
-        found = _similar(pairs if step else pairs.unionByName(first), signed, similar, work, str(step))
-        if not step or not found.isEmpty():
-            links = links.unionByName(found) if step else found
+        found = _similar(pairs, signed, similar, work, str(step))
+        if not found.isEmpty():
+            links = links.unionByName(found)
             roots = components(links, Workspace(members.sparkSession, "near-groups"))
         step += 1
         left = left.drop("root").join(centres, "text", "left_anti").join(roots, "text", "left").withColumn("root", F.coalesce("root", "text"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,13 +22,26 @@ def as_binary(texts: pa.Array) -> pa.Array:
     return pc.fill_null(texts, b"") if texts.null_count else texts
 
 
+def release() -> None:
+    """Give memory that is free again back to the system.
+
+    Spark keeps Python workers for later tasks, and several of them share an executor's memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive parts of ``texts`` (as bytes) of about ``limit`` bytes, one text at least."""
+    """Consecutive parts of ``texts`` (as bytes) of about ``limit`` bytes, one text at least.
+
+    What the work on them took is released after the last one."""
     texts = as_binary(texts)
     part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // limit
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield texts.slice(start, end - start)
+    release()
 
 
 def buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
