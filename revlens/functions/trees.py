@@ -5,7 +5,7 @@ right_child, value).  Small ensembles are compiled into one nested CASE
 expression per tree and summed, so scoring runs in generated code with no
 Python and no join.  ``ensemble_nodes`` reads the table once on the driver after
 checking its size; larger ensembles are scored by ``revlens.operators.ranking``
-with a distributed node-by-node traversal instead.
+in Arrow batches instead.
 """
 
 from __future__ import annotations
@@ -27,18 +27,22 @@ class Node:
     left: int | None
     right: int | None
     value: float | None
+    #: A split on a category sends only that code to the left.
+    categorical: bool = False
 
 
 def ensemble_nodes(nodes: DataFrame, max_nodes: int = MAX_COMPILED_NODES) -> dict[int, dict[int, Node]] | None:
     """The ensemble as nested dicts, or None when it has more than ``max_nodes`` nodes."""
-    rows = (nodes.select("tree", "node", "feature", "threshold", "left_child", "right_child", "value")
-            .distinct().limit(max_nodes + 1).collect())
+    categorical = F.coalesce("categorical", F.lit(False)) if "categorical" in nodes.columns else F.lit(False)
+    rows = (nodes.select("tree", "node", "feature", "threshold", "left_child", "right_child", "value",
+                         categorical.alias("categorical")).distinct().limit(max_nodes + 1).collect())
     if len(rows) > max_nodes:
         return None
     trees: dict[int, dict[int, Node]] = {}
     for r in rows:
         trees.setdefault(r["tree"], {})[r["node"]] = Node(
-            r["tree"], r["node"], r["feature"], r["threshold"], r["left_child"], r["right_child"], r["value"])
+            r["tree"], r["node"], r["feature"], r["threshold"], r["left_child"], r["right_child"], r["value"],
+            r["categorical"])
     return trees
 
 
@@ -58,7 +62,8 @@ def tree_expression(tree: dict[int, Node], features: dict[str, Column] | None =
         n = tree[node_id]
         if n.feature is None or n.left is None or n.right is None:
             return F.lit(float(n.value if n.value is not None else 0.0))
-        return F.when(col(n.feature).cast("double") <= F.lit(float(n.threshold)),
+        x, cut = col(n.feature).cast("double"), F.lit(float(n.threshold))
+        return F.when(x == cut if n.categorical else x <= cut,
                       build(n.left, depth + 1)).otherwise(build(n.right, depth + 1))
 
     return build(0, 0)
