@@ -4,9 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.operators import boosting
+from revlens.operators import pair_gradients as pairs
 from revlens.operators import training as TR
 from revlens.operators.attribution import shap_batch, _paths
-from revlens.operators.ranking import ndcg_per_group
+from revlens.operators.boosting import Model
+from revlens.operators.ranking import ndcg_per_group, score_with_trees
+from revlens.operators.tree_growth import Bins, Settings, best_split, histogram
 
 
 @pytest.fixture(scope="module")
@@ -22,21 +26,84 @@ def rows(spark):
                                        "b double, noise double")
 
 
-def test_boosted_ranker_beats_constant_and_reloads(spark, rows):
-    prm = TR.BoostParams(n_rounds=4, learning_rate=0.3, max_depth=3, min_rows_in_leaf=2, row_fraction=1.0,
-                         feature_fraction=1.0, truncation=10)
-    ens, scored, _ = TR.fit_boosted(rows, ["a", "b", "noise"], {f: prm for f in range(5)},
-                                    {f: F.col("fold") != f for f in range(5)},
-                                    {f: F.col("fold") == f for f in range(5)})
-    oof = scored.where(~F.col("train")).join(rows, "row_id")
-    assert oof.count() == rows.count()
-    model = ndcg_per_group(oof, ["query_id"], "score", "label", 10, 10).agg(F.avg("ndcg")).first()[0]
-    const = ndcg_per_group(oof.withColumn("c", F.lit(0.0)), ["query_id"], "c", "label", 10, 10).agg(
-        F.avg("ndcg")).first()[0]
-    assert model > const
-    reloaded = TR.score_models(rows, ens.frame(spark), "fold", "again")
-    back = reloaded.join(scored.where(~F.col("train")), "row_id").collect()
-    assert all(r["again"] == r["score"] for r in back)
+FEATURES = ["a", "b", "noise"]
+
+
+def test_boosted_rankers_beat_a_constant_and_reload(spark, rows):
+    models = [Model(Settings(rounds=12, learning_rate=0.3, leaves=6, min_rows=2, positions=10), 5, fold) for fold in range(5)]
+    nodes = boosting.fit(rows, FEATURES, models)
+    scored = rows.withColumn("score", boosting.score(nodes, FEATURES, F.col("fold"))).withColumn("constant", F.lit(0.0)).cache()
+    mean = {name: {row.fold: row.ndcg for row in ndcg_per_group(scored, ["fold", "query_id"], name, "label", 10, 10).groupBy("fold").agg(
+        F.avg("ndcg").alias("ndcg")).collect()} for name in ("score", "constant")}
+    assert all(mean["score"][fold] > mean["constant"][fold] for fold in range(5))
+    # The scores kept while fitting are those of the saved trees.
+    kept = {row.row_id: row.score for row in boosting.held_out_scores(rows, FEATURES, models).collect()}
+    assert {row.row_id: pytest.approx(row.score, abs=1e-9) for row in scored.collect()} == kept
+
+
+@pytest.mark.parametrize("noise", [0.0, 0.5])
+def test_spread_groups_and_large_nodes_give_the_same_trees(spark, rows, monkeypatch, noise):
+    settings = Settings(rounds=3, learning_rate=0.3, leaves=8, min_rows=2, positions=7, noise=noise, rankings=2, row_share=0.7, feature_share=0.7)
+    whole = boosting.fit(rows, FEATURES, [Model(settings)]).toPandas()
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 12)  # groups have 30 rows
+    monkeypatch.setattr(boosting, "SMALL_NODE", 40)
+    spread = boosting.fit(rows, FEATURES, [Model(settings)]).toPandas()
+    assert len(whole) > 20 and len(whole) == len(spread)
+    for column in ("feature", "left_child", "right_child"):
+        assert whole[column].fillna(-1).tolist() == spread[column].fillna(-1).tolist()
+    for column in ("threshold", "value", "gain", "cover"):
+        np.testing.assert_allclose(whole[column].astype(float), spread[column].astype(float), rtol=1e-6)
+
+
+def test_gradients_equal_brute_force():
+    rng = np.random.default_rng(5)
+    starts, sizes, positions = np.array([0, 9, 10]), [9, 1, 14], 4
+    score, label, row = rng.normal(size=(2, 24)), rng.integers(0, 4, 24).astype(float), np.arange(24)
+    top, position = pairs.first_rows(score, score, label, row, starts, positions)
+    best = np.array([sum((2**x - 1) / np.log2(i + 2) for i, x in enumerate(sorted(label[s:s + n], reverse=True)[:positions])) for s, n in zip(starts, sizes)])
+    found = pairs.add_ahead(*pairs.pull_pairs(top, position, score, label, starts, best), position, starts)
+    for m in range(2):
+        expected = np.zeros((2, 24))
+        for g, (start, size) in enumerate(zip(starts, sizes)):
+            order = sorted(range(start, start + size), key=lambda i: -score[m, i])
+            worth = {i: 1 / np.log2(place + 2) if place < positions else 0.0 for place, i in enumerate(order)}
+            for i in order:
+                for j in order:
+                    if label[i] > label[j] and worth[i] + worth[j] > 0:
+                        delta = (2**label[i] - 2**label[j]) * abs(worth[i] - worth[j]) / best[g]
+                        wrong = 1 / (1 + np.exp(score[m, i] - score[m, j]))
+                        expected[:, i] += [-wrong * delta, wrong * (1 - wrong) * delta]
+                        expected[:, j] += [wrong * delta, wrong * (1 - wrong) * delta]
+        np.testing.assert_allclose(found[:, m], expected, atol=1e-12)
+
+
+def test_best_split_equals_brute_force():
+    rng = np.random.default_rng(6)
+    values = np.stack([rng.normal(size=60), rng.integers(0, 4, 60).astype(float)], 1)
+    values[3] = np.nan
+    layout = Bins.of([np.quantile(values[4:, 0], np.linspace(0.1, 0.9, 9)), np.arange(4.0)], [False, True])
+    g, h, settings = rng.normal(size=60), rng.uniform(0.1, 1, 60), Settings(min_rows=6, l1=0.2, l2=0.5)
+    pull = lambda side: (np.sign(g[side].sum()) * max(abs(g[side].sum()) - 0.2, 0)) ** 2 / (h[side].sum() + 0.5)
+    gains = {}
+    for feature, equal in ((0, False), (1, True)):
+        for cut in layout.edges[feature]:
+            left = values[:, feature] == cut if equal else values[:, feature] <= cut
+            if min(left.sum(), (~left).sum()) >= 6:
+                gains[feature, cut] = pull(left) + pull(~left) - pull(left | True)
+    numbered = layout.number(values)
+    split = best_split(histogram(numbered, g, h, int(layout.starts[-1])), layout, layout.allowed(settings, 0), settings)
+    feature = int(split.bin >= layout.starts[1])
+    assert split.gain == pytest.approx(max(gains.values())) == pytest.approx(gains[feature, layout.edges[feature][split.bin - layout.starts[feature]]])
+
+
+def test_category_splits_are_served_alike(spark):
+    """Both ways to score read a split on a category as one, and equal rows keep their own scores."""
+    nodes = spark.createDataFrame([(0, 0, "a", 2.0, True, 1, 2, None), (0, 1, None, None, None, None, None, 5.0), (0, 2, "b", 0.5, False, 3, 4, None),
+                                   (0, 3, None, None, None, None, None, 1.0), (0, 4, None, None, None, None, None, 2.0)],
+                                  "tree int, node int, feature string, threshold double, categorical boolean, left_child int, right_child int, value double")
+    table = spark.createDataFrame([(2, 0.9), (1, 0.1), (1, 0.1), (3, 0.7), (None, None)], "a int, b double")
+    compiled = [row.model_score for row in score_with_trees(table, nodes).collect()]
+    assert compiled == [row.s for row in table.select(boosting.score(nodes, ["a", "b"]).alias("s")).collect()] == [5.0, 1.0, 1.0, 2.0, 2.0]
 
 
 def test_ridge_matches_closed_form(spark, rows):
