@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlens.functions.parsing import null_tokens
 from revlens.operators import prepare as P
 from revlens.plans.common import stage, table
 from revlens.session import output_root
 from revlens.sources.io import write_version
+from revlens.sources.tables import CATALOG_COLUMNS, REVIEW_COLUMNS, read_csv_exports
 
 TYPED_REVIEW_COLUMNS = (
     "source_file", "author_id", "rating", "is_recommended", "helpfulness", "total_feedback_count",
@@ -57,3 +59,15 @@ def typed_review_rows(spark: SparkSession, root: str) -> DataFrame:
 def rejected_review_rows(spark: SparkSession, root: str) -> DataFrame:
     """Review rows the master drops, with the reason, for data-quality follow-up."""
     return P.rejected_reviews(table(spark, root, "product_reviews"))
+
+
+def land_csv_exports(spark: SparkSession, reviews: str, catalog: str) -> DataFrame:
+    """Land the CSV exports below two folders as the tables ``landed_reviews`` and ``landed_catalog``; returns the reviews.
+
+    Cells stay text; only missing-value spellings become null."""
+    landed = {}
+    for name, folder, columns in (("landed_reviews", reviews, REVIEW_COLUMNS), ("landed_catalog", catalog, CATALOG_COLUMNS)):
+        rows = read_csv_exports(spark, folder, columns)
+        cells = rows.select("source_file", *[null_tokens(column).alias(column) for column in columns])
+        landed[name] = spark.read.parquet(write_version(cells if name == "landed_reviews" else cells.drop("source_file"), f"{output_root(spark)}/{name}"))
+    return landed["landed_reviews"]

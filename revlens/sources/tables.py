@@ -7,6 +7,10 @@ Readers fail when a declared column is missing instead of silently filling it.
 
 from __future__ import annotations
 
+import csv
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,15 +89,38 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(root, name)), SCHEMAS[name], name)
 
 
-def read_csv_exports(spark: SparkSession, paths: list[str] | str, columns=REVIEW_COLUMNS) -> DataFrame:
-    """Read header CSV exports as text, keeping quoted newlines and doubled quotes,
-    and record each row's export file name in ``source_file``.
-
-    Several files with the same header are read in one scan; missing-value
-    spellings are left as text for ``null_tokens``.
-    """
-    raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("escape", '"').option("nullValue", None)
-           .schema(_text_schema(columns)).option("enforceSchema", False)
-           .csv(paths))
-    return raw.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
+def export_headers(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """Files below ``folder`` by their header; only first lines are read."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found, headers = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True), {}
+    while found.hasNext():
+        path = found.next().getPath()
+        if not path.getName().startswith(("_", ".")):
+            line = spark.read.text(path.toString()).first()
+            if line:
+                header = next(csv.reader([line[0].removeprefix("\ufeff")]))
+                headers.setdefault(tuple(header), []).append(path.toString())
+    return headers
+
+
+def read_csv_exports(spark: SparkSession, folder: str, columns=REVIEW_COLUMNS) -> DataFrame:
+    """CSV exports below ``folder`` as text, with the name of each row's export in ``source_file``.
+
+    An export is a file or a folder of files.  Each file has a header of its own: columns are
+    matched by name, wherever they stand, and others, such as an unnamed row number, are left out.
+    Cells are kept as they are, with their line breaks, quotes and white space; missing-value
+    spellings stay text for ``null_tokens``.  Files of the same header are read together."""
+    parts = []
+    for header, paths in export_headers(spark, folder).items():
+        missing = [name for name in columns if name not in header]
+        if missing:
+            raise MissingColumnError(f"{paths[0]} lacks required columns: {', '.join(missing)}")
+        # A name that comes twice counts where it comes first.
+        schema = _text_schema([name if name in columns and header.index(name) == i else f"_{i}" for i, name in enumerate(header)])
+        rows = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("lineSep", "\n")
+                .option("escape", '"').csv(paths))
+        parts.append(rows.select(*columns, F.input_file_name().alias("source_file")))
+    if not parts:
+        return spark.createDataFrame([], _text_schema([*columns, "source_file"]))
+    below = re.escape(spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath())
+    return reduce(DataFrame.unionByName, parts).withColumn("source_file", F.regexp_extract("source_file", f"{below}/+([^/]+)", 1))

@@ -1,5 +1,6 @@
 """Readers and writers: CSV exports, declared schemas, versioned tables."""
 
+import csv
 import os
 import tempfile
 
@@ -28,6 +29,27 @@ def test_csv_exports_keep_quoted_newlines_and_file_names(spark):
     assert got["2"]["rating"] == "NA" and got["2"]["source_file"] == "reviews_2021_h2.csv"
 
 
+def test_exports_are_matched_by_column_name(spark, tmp_path):
+    """Files with a row number, another order of columns, one more column, or in several parts."""
+    orders = {"a.csv": ["", *REVIEW_COLUMNS], "b.csv/part-0": ["note", *reversed(REVIEW_COLUMNS)], "b.csv/part-1": [*REVIEW_COLUMNS[5:], "", *REVIEW_COLUMNS[:5]]}
+    texts = {"author_id": "007", "review_text": ' a "b",\r\n\\" c\\\n\n', "rating": " 5"}  # made-up cells that are hard to quote
+    for name, order in orders.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        with open(tmp_path / name, "w", encoding="utf-8", newline="") as file:
+            writer = csv.writer(file, lineterminator="\n")
+            writer.writerow(order)
+            writer.writerows([[texts.get(column, column) for column in order]] * 2)
+    found = read_csv_exports(spark, str(tmp_path)).collect()
+    assert sorted(row.source_file for row in found) == ["a.csv"] * 2 + ["b.csv"] * 4
+    assert all(row[column] == texts.get(column, column) for row in found for column in REVIEW_COLUMNS)
+
+
+def test_exports_without_a_needed_column_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("author_id,rating\n1,5\n")
+    with pytest.raises(MissingColumnError):
+        read_csv_exports(spark, str(tmp_path))
+
+
 def test_conform_rejects_missing_columns(spark):
     df = spark.createDataFrame([("a",)], "author_id string")
     with pytest.raises(MissingColumnError):
