@@ -2,17 +2,17 @@
 
 Jobs are written as functions of ``(spark, root)`` where ``root`` is the folder
 holding the input tables.  Stages that several jobs consume (the review master,
-the mined mentions, the scoring table) are computed once per session and input
-folder and cut from their lineage with a reliable ``checkpoint`` into the
-session's shared checkpoint folder, so a lost executor recomputes nothing
-upstream of them and later jobs start from the stored rows.
+the mined mentions, the scoring table) are computed once per session and state of
+the inputs, and written as Parquet to the session's shared checkpoint folder.  So a
+lost executor recomputes nothing upstream of them, and each later job reads only
+the columns it needs.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.session import checkpoint_dir
@@ -25,27 +25,29 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _state(spark: SparkSession, root: str) -> int:
+    """Changes whenever a file below ``root`` is added, removed or rewritten."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files, found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True), set()
+    while files.hasNext():
+        file = files.next()
+        found.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hash(frozenset(found))
+
+
 def stage(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Return the stage ``name`` for ``root``, building and checkpointing it once."""
-    key = (id(spark._jsparkSession), root.rstrip("/"), name)
-    cached = _STAGES.get(key)
-    if cached is not None:
-        return cached
-    checkpoint_dir(spark)
-    df = reliable_checkpoint(build())
-    _STAGES[key] = df
-    return df
-
-
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return it cut from its lineage.
-
-    The rows are persisted while the checkpoint is written, so the plan runs
-    once (a bare eager checkpoint would run it twice: to count and to write)."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
+    """Return the stage ``name`` for the inputs under ``root``, building and storing it once."""
+    key = (id(spark._jsparkSession), root.rstrip("/"), name, _state(spark, root))
+    if key not in _STAGES:
+        _STAGES[key] = stored(build(), name)
+    return _STAGES[key]
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the checkpoint folder and read back, cut from its lineage."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def forget_stages() -> None:

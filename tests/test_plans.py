@@ -1,8 +1,12 @@
 """Physical plans: Python stays out of the hot path, scans are pruned, results
 do not depend on partitioning."""
 
+import re
+
+from pyspark.sql import functions as F
+
 from revlens.operators import prepare as P
-from revlens.plans import mine, serve
+from revlens.plans import mine, prepare, profile, serve
 from revlens.sources.tables import read_table
 
 
@@ -41,3 +45,19 @@ def test_salted_join_equals_plain_join(spark):
     plain = probe.join(lookup, ["k"], "left")
     assert sorted(map(tuple, salted.select("k", "v", "w").collect()), key=str) == \
         sorted(map(tuple, plain.select("k", "v", "w").collect()), key=str)
+
+
+def test_jobs_read_only_the_columns_they_need_of_a_stage(spark, small):
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan_of(profile.rating_distribution(spark, small)))
+    assert set(schemas) == {"struct<rating:double>"}
+
+
+def test_changed_inputs_are_noticed(spark, small, tmp_path):
+    root = str(tmp_path)
+    reviews, catalog = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("product_reviews", "product_catalog"))
+    catalog.write.parquet(f"{root}/product_catalog.parquet")
+    counts = []
+    for name in ("reviews_2021_h1.csv", "reviews_2021_h2.csv"):
+        reviews.where(F.col("source_file") == name).write.mode("append").parquet(f"{root}/product_reviews.parquet")
+        counts.append(prepare.review_master_frame(spark, root).count())
+    assert counts[1] > counts[0] > 0
