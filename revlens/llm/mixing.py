@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from revlens.llm.store import Workspace
+from revlens.llm.store import Workspace, free_name
 from revlens.llm.text import count_words
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -109,7 +109,8 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     columns named in ``also``."""
     spark = documents.sparkSession
     work = Workspace(spark, "mixing")
-    sized = work.save(documents.select("doc_id", *also, "source", words("text").alias("size")), "sizes")
+    # Rows without an id of their own are told apart by their texts, so they spread over blocks too.
+    sized = work.save(documents.select("doc_id", *also, "source", words("text").alias("size"), F.xxhash64("doc_id", "text").alias("spread")), "sizes")
     histogram = work.save(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "histogram")
 
     # One row per source: the names of sources are configuration, not data that grows with the corpus.
@@ -128,7 +129,6 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
         [(None if pd.isna(r.source) else r.source, int(r.rank), int(r.source_size), float(r.target), float(r.tilt), int(-(-r.documents // BLOCK)))
          for r in sources.itertuples()], "of string, rank int, source_size bigint, target double, tilt double, blocks int")
     rates = (sized.join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("of")))
-             .withColumn("spread", F.xxhash64("doc_id"))
              .withColumn("rate", F.when(F.col("size") == 0, 0.0).otherwise(F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(MOST)))))
              .withColumn("block", F.pmod("spread", "blocks"))
              .select("doc_id", "size", "source_size", "target", "rate", "spread", "rank", "block", *also))
@@ -143,7 +143,9 @@ def apply_mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: f
     """``documents`` as the mix takes them: each row as often as it has copies."""
     work = Workspace(documents.sparkSession, "apply-mix")
     # Different texts may share a doc_id or have none, so rows are told apart by number.
-    numbered = work.save(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    copies = mix(numbered, weights, share, ["_row"]).where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies"))
-    taken = numbered.join(work.small(work.save(copies, "copies")), "_row")
-    return taken.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns)
+    row, times = free_name(documents, "_row"), free_name(documents, "_copies")
+    numbered = work.save(documents.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    plain = numbered.select("doc_id", "source", "text", F.col(row).alias("_row"))
+    copies = mix(plain, weights, share, ["_row"]).where("copies > 0").select(F.col("_row").alias(row), F.col("copies").cast("int").alias(times))
+    taken = numbered.join(work.small(work.save(copies, "copies")), row)
+    return taken.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(documents.columns)

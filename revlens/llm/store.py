@@ -50,13 +50,22 @@ class Workspace:
         return F.broadcast(saved) if fs.getContentSummary(path).getLength() <= BROADCAST_BYTES else saved
 
 
+def free_name(documents: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to be no column of ``documents``."""
+    taken = {column.lower() for column in documents.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_one(documents: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``documents`` with one row of each group of copies, all columns kept.
 
     ``find`` takes ``doc_id`` and ``text`` and returns ``doc_id`` and ``kept`` for every
     document.  It is given ids with a row number, as different texts may share an id or have none."""
     work = Workspace(documents.sparkSession, "keep-one")
-    numbered = work.save(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = find(numbered.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
-    copies = work.small(work.save(groups.where("not kept").select("doc_id._row"), "copies"))
-    return numbered.join(copies, "_row", "left_anti").select(documents.columns)
+    row = free_name(documents, "_row")
+    numbered = work.save(documents.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = find(numbered.select(F.struct("doc_id", row).alias("doc_id"), "text"))
+    copies = work.small(work.save(groups.where("not kept").select(F.col("doc_id")[row].alias(row)), "copies"))
+    return numbered.join(copies, row, "left_anti").select(documents.columns)

@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 
 import corpus_pipeline
-from revlens.llm import bpe, chat, jobs, mixing, sharding
+from revlens.llm import bpe, chat, exact_dedup, jobs, mixing, near_dedup, sharding
 
 
 def test_tokens_equal_reference_encoder(spark):
@@ -82,6 +82,37 @@ def test_chat_is_seen_from_every_speaker(spark):
     assert rows[1, "ann"].n_learned == 2
 
 
+def test_long_chats_keep_their_context(spark):
+    """A made-up dialogue of 130 turns; a third speaker only says something at the end."""
+    turns = [(1, 0, "system", "Be brief."), *((1, i, ["ann", "bob"][i % 2], f"turn {i}.") for i in range(1, 129)), (1, 129, "cy", "turn 129.")]
+    rows = chat.perspectives(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
+    learned = [row.text[a:b] for row in rows for a, b in row.spans]
+    assert sorted(learned) == sorted(f"turn {i}.<|end|>\n" for i in range(1, 130))
+    assert all(row.text.startswith("<|system|>\nBe brief.<|end|>\n") for row in rows)
+    assert [row.part for row in rows if row.speaker == "cy"] == [2]
+    second = next(row for row in rows if row.part == 1 and row.speaker == "ann")
+    assert second.text.index("turn 56.") < second.text.index("turn 64.") and "turn 55." not in second.text
+    assert sum({row.part: row.n_turns for row in rows}.values()) == len(turns)
+
+
+@pytest.mark.parametrize("stage", [exact_dedup.drop_copies, near_dedup.drop_copies, mixing.apply_mix])
+def test_stages_keep_columns_of_any_name(spark, stage):
+    rows = [(i, f"text number {i} of some words", "a", -i, 7, "x") for i in range(12)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _row bigint, _copies int, size string")
+    found = stage(documents)
+    assert found.columns == documents.columns
+    assert all(row._row == -row.doc_id and row._copies == 7 for row in found.collect())
+
+
+def test_rows_without_an_id_are_mixed_in_many_blocks(spark, monkeypatch):
+    block = mixing._round
+    monkeypatch.setattr(mixing, "BLOCK", 20)
+    rows = spark.createDataFrame([(None, f"text {i}", "a") for i in range(400)], "doc_id bigint, text string, source string")
+    monkeypatch.setattr(mixing, "_round", lambda part: block(part).assign(copies=len(part)))  # report how large the blocks are
+    sizes = [row.copies for row in mixing.mix(rows).collect()]
+    assert len(sizes) == 400 and max(sizes) < 60
+
+
 def test_pipeline(spark, small):
     docs = jobs.documents(spark, small)
     for _, stage in corpus_pipeline.STAGES[:-1]:
