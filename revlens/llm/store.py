@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,24 @@ from revlens.session import checkpoint_dir
 BROADCAST_BYTES = 12 << 20
 
 
+#: Texts sent to a Python worker at once; a longer one goes alone.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(stage: Callable) -> Callable:
+    """Let ``stage``, a function of a session and more, send texts to Python in batches of bounded size.
+
+    Otherwise a batch has a number of rows, however long they are, and an executor holds several
+    copies of each.  A bound that the session has already stays."""
+    @wraps(stage)
+    def bounded(spark: SparkSession, *arguments) -> DataFrame:
+        name = "spark.sql.execution.arrow.maxBytesPerBatch"
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, BATCH_BYTES)
+        return stage(spark, *arguments)
+    return bounded
+
+
 class Workspace:
     """A fresh folder for the tables that one run writes and reads again."""
 

@@ -121,3 +121,10 @@ def test_pipeline(spark, small):
     found = corpus_pipeline.run(spark, small)
     assert found.where("size(tokens) > 0").count() > 0.5 * docs.count()
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_pipeline_passes_an_empty_table_through(spark, small):
+    docs = jobs.documents(spark, small).limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, small)
+        assert docs.count() == 0
