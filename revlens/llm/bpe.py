@@ -25,8 +25,9 @@ from revlens.llm.text import release, slices
 
 #: How texts are cut before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct pieces a worker remembers before it starts afresh.
+#: Distinct pieces a worker remembers before it starts afresh, and where memory is shared with other work.
 REMEMBERED = 150_000
+FEWER_REMEMBERED = 50_000
 #: Pieces encoded in one call, whose result also has offsets and masks.
 TOGETHER = 5_000
 #: Text cut into pieces at once.
@@ -50,8 +51,8 @@ def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
 class Codec:
     """Encoder and decoder for one vocabulary."""
 
-    def __init__(self, tokens: Iterable[bytes]):
-        self.tokens = list(tokens)
+    def __init__(self, tokens: Iterable[bytes], remembered: int = REMEMBERED):
+        self.tokens, self.remembered = list(tokens), remembered
         letters = byte_characters()
         written = ["".join(letters[b] for b in token) for token in self.tokens]
         rank = {token: i for i, token in enumerate(written)}
@@ -67,7 +68,7 @@ class Codec:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         cut = [self.cut(text) for text in texts]
         new = list(set().union(*cut) - self.pieces.keys())
-        if len(self.pieces) + len(new) > REMEMBERED:
+        if len(self.pieces) + len(new) > self.remembered:
             self.pieces.clear()
             new = list(set().union(*cut))
         for i in range(0, len(new), TOGETHER):
@@ -91,8 +92,8 @@ class Codec:
         return character[starts].astype(np.int32)
 
 
-def _read_codec(vocabulary: bytes) -> Codec:
-    return Codec(map(base64.b64decode, vocabulary.split(b"\n")))
+def _read_codec(vocabulary: bytes, remembered: int = REMEMBERED) -> Codec:
+    return Codec(map(base64.b64decode, vocabulary.split(b"\n")), remembered)
 
 
 @functools.lru_cache(maxsize=2)
@@ -119,7 +120,7 @@ def token_column(spark: SparkSession, tokens: list[bytes], text: Column | str, w
 
     @F.arrow_udf(kind)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _read_codec(shared.value)  # with all it remembers, it goes when the task ends
+        codec = _read_codec(shared.value, FEWER_REMEMBERED)  # with all it remembers, it goes when the task ends
         for texts in batches:
             found = [pa.array([], kind_of_result)]
             for part in slices(texts, SLICE_BYTES):

@@ -20,7 +20,7 @@ BROADCAST_BYTES = 12 << 20
 
 
 #: Texts sent to a Python worker at once; a longer one goes alone.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def bound_batches(stage: Callable) -> Callable:
