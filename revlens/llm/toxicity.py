@@ -1,22 +1,26 @@
 """Toxicity from two class-conditional Kneser-Ney models.
 
-One model is learned from toxic documents and one from ordinary ones.  As in
-Kneser-Ney smoothing a word counts by the contexts it occurs in, so a text copied
-a thousand times teaches no more than one.  Each class discounts from a word's
-count what the shared counts of both classes explain, and gives the discounted
-mass back through those shared counts.  Rare expressions, and ordinary ones, thus
-have the same probability in both models; only words that one class clearly
-prefers tell the classes apart.  A document's score comes from the difference of
-its two log-likelihoods per word.
+One model is learned from toxic documents and one from ordinary ones; each predicts
+a word from the word before it.  As in Kneser-Ney smoothing a word counts by the
+different words before it, and a pair of words by the different words before the
+pair, so a text copied a thousand times teaches no more than one.  Each class
+discounts from a count what the shared counts of both classes explain.  The mass
+discounted from pairs goes to the class's single words, and what is discounted there
+goes to the shared counts of single words.  Rare expressions, and ordinary ones, thus
+have the same probability in both models; only words and pairs that one class clearly
+prefers tell the classes apart.  A document's score comes from the difference of its
+two log-likelihoods per word, beyond that of a text of shared words only.
 
 Null and empty texts have no words; they get the score of a text without any
-telling word.  Unlabelled rows are scored but not learned from."""
+telling word.  Unlabelled rows are scored but not learned from.  Repeated rows all
+get the same score, and long texts are scored whole."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +37,8 @@ ERRORS = 3.0
 SPREAD = 200.0
 
 _KEPT = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-_WORD = StructType([StructField("word", BinaryType()), StructField("before", BinaryType()), StructField("first", BooleanType())])
+_FIELDS = [("word", pa.binary()), ("before", pa.binary()), ("earlier", pa.binary()), ("new_pair", pa.bool_()), ("new_word", pa.bool_())]
+_CONTEXT = StructType([StructField(name, BooleanType() if kind == pa.bool_() else BinaryType()) for name, kind in _FIELDS])
 
 
 def split(text: bytes) -> list[bytes]:
@@ -41,55 +46,103 @@ def split(text: bytes) -> list[bytes]:
     return text.lower().translate(_KEPT).split()
 
 
-@F.arrow_udf(ArrayType(_WORD))
+@F.arrow_udf(ArrayType(_CONTEXT))
 def _contexts(texts: pa.Array) -> pa.Array:
-    """Each text's distinct words with the words before them."""
+    """Each text's distinct runs of three words; marked are the first ones with their last two words, and with their last word."""
     found = []
     for part in slices(texts):
         for text in part.to_pylist():
-            words, seen, rows = split(text), set(), []
-            for word, before in dict.fromkeys(zip(words, [b"", *words])):
-                rows.append({"word": word, "before": before, "first": word not in seen})
-                seen.add(word)
-            found.append(rows)
-    return pa.array(found, pa.list_(pa.struct([("word", pa.binary()), ("before", pa.binary()), ("first", pa.bool_())])))
+            words, pairs, singles, rows = split(text), set(), set(), []
+            for run in dict.fromkeys(zip(words, [b"", *words], [b"", b"", *words])):
+                rows.append((*run, run[:2] not in pairs, run[0] not in singles))
+                pairs.add(run[:2])
+                singles.add(run[0])
+            found.append([dict(zip(_CONTEXT.names, row)) for row in rows])
+    return pa.array(found, pa.list_(pa.struct(_FIELDS)))
 
 
 @dataclass
 class Contrast:
-    """Log-likelihood difference of each telling word, and the fitted line from rate to log odds."""
+    """Toxic less ordinary log-likelihood, and the fitted line from its mean to log odds.
 
-    weights: dict[bytes, float]
+    It is the sum of what a word, the word before it and the pair of both contribute;
+    what isn't listed contributes nothing, as both models back off alike."""
+
+    words: dict[bytes, float] = field(default_factory=dict)
+    before: dict[bytes, float] = field(default_factory=dict)
+    pairs: dict[tuple[bytes, bytes], float] = field(default_factory=dict)
     intercept: float = 0.0
     slope: float = 1.0
 
+    def difference(self, words: list[bytes]) -> float:
+        """Mean over the words of a text."""
+        earlier = [b"", *words[:-1]]
+        found = sum(filter(None, map(self.words.get, words))) + sum(filter(None, map(self.before.get, earlier)))
+        return (found + sum(filter(None, map(self.pairs.get, zip(earlier, words))))) / max(len(words), 1)
+
     def rates(self, texts: pa.Array) -> np.ndarray:
-        """Toxic less ordinary log-likelihood per word; words that both models back off for cancel."""
-        get, means = self.weights.get, []
-        for part in slices(texts):
-            for text in part.to_pylist():
-                words = split(text)
-                means.append(sum(filter(None, map(get, words))) / max(len(words), 1))
+        """Differences of whole texts, levelled off."""
+        means = [self.difference(split(text)) for part in slices(texts) for text in part.to_pylist()]
         return np.log1p(SPREAD * np.maximum(np.array(means, float), 0.0))
 
 
-def _weights(counts: DataFrame) -> dict[bytes, float]:
-    """Telling words from each word's count in either class (``n0``, ``n1``)."""
-    total = counts.agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).first()
-    sizes = [total["n0"] or 0, total["n1"] or 0]
-    if not all(sizes):
-        return {}
-    both = F.col("n0") + F.col("n1")
-    own = []
+def count_runs(texts: DataFrame) -> DataFrame:
+    """Runs of three words in ``texts`` (``text``, ``toxic``): whether each class has them, and in how many
+    of its texts they are the first with their last two words, and with their last word."""
+    return texts.select("toxic", F.explode(_contexts("text")).alias("x")).groupBy("x.word", "x.before", "x.earlier").agg(
+        *[F.count(F.when((F.col("toxic") == k) & F.col(f"x.{name}"), 1)).alias(f"{name}{k}") for name in ("new_pair", "new_word") for k in (0, 1)],
+        *[F.max(F.when(F.col("toxic") == k, 1).otherwise(0)).alias(f"seen{k}") for k in (0, 1)])
+
+
+def _own(counts: DataFrame) -> pd.DataFrame:
+    """Rows where a class keeps mass of its own: the share of its total (``all0``, ``all1``) that
+    the shared counts don't explain (``own0``, ``own1``)."""
+    both, every = F.col("n0") + F.col("n1"), F.col("all0") + F.col("all1")
     for k in (0, 1):
-        explained = both * (sizes[k] / sum(sizes))
-        own.append(F.greatest(F.lit(0.0), F.col(f"n{k}") - explained - ERRORS * F.sqrt(explained + 1)).alias(f"own{k}"))
+        explained = both * F.col(f"all{k}") / every
+        kept = F.greatest(F.lit(0.0), F.col(f"n{k}") - explained - ERRORS * F.sqrt(explained + 1))
+        counts = counts.withColumn(f"own{k}", F.when(F.col(f"all{k}") > 0, kept / F.col(f"all{k}")).otherwise(0.0))
     # A bounded number of documents was counted, and few of their words stand out.
-    telling = counts.select("word", both.alias("both"), *own).where("own0 > 0 or own1 > 0").toPandas()
-    own = telling[["own0", "own1"]].to_numpy(float) / sizes
-    backoff = 1 - own.sum(0)
-    likelihood = own + backoff * (telling["both"].to_numpy(float) / sum(sizes))[:, None]
-    return dict(zip(map(bytes, telling["word"]), (np.log(likelihood[:, 1]) - np.log(likelihood[:, 0])).tolist()))
+    return counts.withColumn("shared", both / every).where("own0 > 0 or own1 > 0").toPandas()
+
+
+def _contrast(runs: DataFrame) -> Contrast:
+    """Both models from the runs of three words (``word``, ``before``, ``earlier``) of either class."""
+    sums = [F.sum(f"{name}{k}").alias(f"{name}{k}") for name in ("new_pair", "new_word") for k in (0, 1)]
+    pairs = runs.groupBy("word", "before").agg(*sums, *[F.sum(f"seen{k}").alias(f"contexts{k}") for k in (0, 1)]).select(
+        "word", "before", "new_word0", "new_word1", *[F.least(f"new_pair{k}", f"contexts{k}").alias(f"n{k}") for k in (0, 1)]).persist()
+    singles = pairs.groupBy("word").agg(*[
+        F.least(F.sum(f"new_word{k}"), F.count(F.when(F.col(f"n{k}") > 0, 1))).alias(f"n{k}") for k in (0, 1)]).persist()
+    total = singles.agg(*[F.coalesce(F.sum(f"n{k}"), F.lit(0)) for k in (0, 1)]).first()
+    if not all(total):
+        return Contrast()
+    words = _own(singles.select("*", *[F.lit(total[k]).alias(f"all{k}") for k in (0, 1)]))
+    contexts = pairs.groupBy("before").agg(*[F.sum(f"n{k}").alias(f"all{k}") for k in (0, 1)])
+    # A smaller count can't exceed what is explained by so many standard errors.
+    telling = _own(pairs.where(F.greatest("n0", "n1") > ERRORS).join(contexts, "before"))
+    ends = [bytes(word) for word in telling["word"].unique()]
+    usual = {bytes(row["word"]): (row["n0"] + row["n1"]) / sum(total) for row in singles.where(F.col("word").isin(ends)).collect()} if ends else {}
+    pairs.unpersist()
+    singles.unpersist()
+
+    left = 1 - words[["own0", "own1"]].sum().to_numpy(float)
+    own = {bytes(row.word): np.array([row.own0, row.own1]) for row in words.itertuples()}
+    usual |= {bytes(row.word): row.shared for row in words.itertuples()}
+    single = {word: own.get(word, 0.0) + left * share for word, share in usual.items()}
+    shared = _ratio(left)
+    model = Contrast({word: _ratio(single[word]) - shared for word in own})
+    backoff = {bytes(before): 1 - part[["own0", "own1"]].sum().to_numpy(float) for before, part in telling.groupby(telling["before"].map(bytes))}
+    model.before = {before: _ratio(part) for before, part in backoff.items()}
+    for row in telling.itertuples():
+        word, before = bytes(row.word), bytes(row.before)
+        lower = backoff[before] * single[word]
+        model.pairs[before, word] = _ratio(np.array([row.own0, row.own1]) + lower) - _ratio(lower)
+    return model
+
+
+def _ratio(likelihoods: np.ndarray) -> float:
+    """Toxic less ordinary log-likelihood."""
+    return float(np.log(likelihoods[1]) - np.log(likelihoods[0]))
 
 
 def _line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -118,12 +171,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> Contrast:
     apart = F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(4)) == 0
     texts = documents.select("doc_id", "text")
     counted = texts.join(_sample(labels.where(~apart), COUNTED, "count"), "doc_id")
-    pairs = counted.select("toxic", F.explode(_contexts("text")).alias("x")).groupBy("x.word", "x.before").agg(
-        *[F.sum(F.when((F.col("toxic") == k) & F.col("x.first"), 1).otherwise(0)).alias(f"documents{k}") for k in (0, 1)],
-        *[F.max(F.when(F.col("toxic") == k, 1).otherwise(0)).alias(f"contexts{k}") for k in (0, 1)])
-    counts = pairs.groupBy("word").agg(*[F.least(F.sum(f"documents{k}"), F.sum(f"contexts{k}")).cast("double").alias(f"n{k}") for k in (0, 1)])
-    model = Contrast(_weights(counts.persist()))
-    counts.unpersist()
+    model = _contrast(count_runs(counted))
 
     sizes = dict(labels.where(apart).groupBy("toxic").count().collect())
     share = min(1.0, FITTED / max(1, sum(sizes.values())))
