@@ -2,12 +2,15 @@
 
 Documents with equal texts are linked.  All start in a shard chosen by hash.  In
 each round the documents of a group move towards the shard that already holds most
-of it, as far as quotas allow, so that fewer links are cut and no shard overflows.
-Documents without links then fill the shards up evenly.  A group too large for a
-shard is split into parts that propagate separately.
+of it, as far as quotas allow: a shard takes in what it has room for and what leaves it
+in the same round.  So fewer links are cut and no shard overflows.  Rounds end when
+no group can move.  Documents without links then fill the shards up evenly.  A group
+too large for a shard is split into parts that propagate separately; the few large
+parts get their shards first, as no quota fits them.
 
 Null texts count as empty and are linked to each other.  Repeated rows are linked
-too and get slots of their own."""
+too and get slots of their own.  A very long text is a large document like any other,
+and an empty table gives an empty result."""
 
 from __future__ import annotations
 
@@ -22,10 +25,11 @@ from revlens.llm.store import Workspace
 SHARDS = 24
 #: Bytes counted for a document besides its text.
 OVERHEAD = 8
-ROUNDS = 6
-#: Share of a shard that linked documents may fill, and the largest part of a group.
+#: Share of a shard that linked documents may fill, unless they make up more of the table, and the largest part of a group.
 LINKED, PART = 0.9, 0.2
-#: Unlinked documents above this share of a shard are placed one by one, the others by hash bucket.
+#: What linked documents may exceed an even share by when they make up most of the table.
+SLACK = 0.01
+#: Parts and unlinked documents above this share of a shard are placed one by one.
 LARGE = 0.01
 #: Rows numbered together.
 NUMBERED = 2_000
@@ -41,22 +45,69 @@ def _loads(state: DataFrame, shards: int) -> list[float]:
     return [float(found.get(shard, 0)) for shard in range(shards)]
 
 
+def _fill(loads: list[float], units: list[tuple[int, int]]) -> tuple[list[tuple[int, int]], list[float]]:
+    """Put units (id, bytes), largest first, into the emptiest shard each; returns their shards and the new loads."""
+    heap, placed = [(load, shard) for shard, load in enumerate(loads)], []
+    heapq.heapify(heap)
+    for unit, size in sorted(units, key=lambda x: (-x[1], x[0])):
+        load, shard = heap[0]
+        heapq.heapreplace(heap, (load + size, shard))
+        placed.append((unit, shard))
+    return placed, [load for load, _ in sorted(heap, key=lambda x: x[1])]
+
+
+def start(linked: DataFrame, shards: int, capacity: float) -> DataFrame:
+    """First ``shard`` of linked documents (``row``, ``size``, ``part``): large parts whole, the others by hash into what those leave."""
+    sizes = linked.groupBy("part").agg(F.sum("size").alias("bytes"))
+    # At most shards / LARGE parts are that large.
+    large = [tuple(row) for row in sizes.where(F.col("bytes") > LARGE * capacity).collect()]
+    placed, loads = _fill([0.0] * shards, large)
+    even = (linked.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]) / shards
+    left = [max(0.0, even - load) for load in loads]
+    bounds = [sum(left[:i]) / (sum(left) or 1.0) for i in range(1, shards)]
+    drawn = sum((F.when(_draw("row", F.lit("start")) >= bound, 1).otherwise(0) for bound in bounds), F.lit(0))
+    homes = F.broadcast(linked.sparkSession.createDataFrame(placed, "part bigint, home int"))
+    return linked.join(homes, "part", "left").select("row", "size", "part", F.coalesce("home", drawn).cast("int").alias("shard"))
+
+
+def quotas(free: list[float], flows: dict[tuple[int, int], float]) -> dict[int, float]:
+    """Share of the bytes wanting into each shard that it can take.
+
+    ``flows`` has the bytes that want from one shard to another.  What leaves a shard makes
+    room there, but only as far as the shards it goes to let it in."""
+    wanted = {home: sum(n for (_, to), n in flows.items() if to == home) for _, home in flows}
+    share = dict.fromkeys(wanted, 1.0)
+    for _ in range(200):
+        leaving = {home: sum(n * share[to] for (shard, to), n in flows.items() if shard == home) for home in wanted}
+        share = {home: max(0.0, min(1.0, (free[home] + leaving[home]) / n)) for home, n in wanted.items()}
+    return share
+
+
 def propagate(linked: DataFrame, shards: int, capacity: float, work: Workspace) -> DataFrame:
-    """Move documents (``row``, ``size``, ``part``, ``shard``) to the shard that holds most of their part."""
+    """Move documents (``row``, ``size``, ``part``, ``shard``) to the shard that holds most of their part, until none can move."""
     spark = linked.sparkSession
-    for step in range(ROUNDS):
-        free = [LINKED * capacity - load for load in _loads(linked, shards)]
-        room = F.broadcast(spark.createDataFrame([(i, x > 0) for i, x in enumerate(free)], "shard int, room boolean"))
+    loads = _loads(linked, shards)
+    most = max(LINKED * capacity, (1 + SLACK) * sum(loads) / shards)
+    step = stalled = 0
+    while stalled < 2:
+        free = [most - load for load in loads]
         votes = linked.groupBy("part", "shard").agg(F.sum("size").alias("bytes"))
+        # Every other round prefers shards with room, so that no part waits for a full one for ever.
+        room = F.broadcast(spark.createDataFrame([(i, step % 2 == 1 and x > 0) for i, x in enumerate(free)], "shard int, room boolean"))
         homes = votes.join(room, "shard").groupBy("part").agg(
-            F.max_by("shard", F.struct("room", "bytes", _draw("part", "shard"))).alias("home"), F.sum("bytes").alias("all"), F.max("bytes").alias("most"))
+            F.max_by("shard", F.struct("room", "bytes", _draw("part", "shard", F.lit(step)))).alias("home"), F.sum("bytes").alias("all"), F.max("bytes").alias("most"))
         homes = work.save(homes.where("most < all"), f"homes-{step}")
-        wanted = {row["home"]: row["bytes"] for row in votes.join(homes, "part").where("shard != home").groupBy("home").agg(F.sum("bytes").alias("bytes")).collect()}
-        if not wanted:
+        flows = {(row["shard"], row["home"]): float(row["bytes"]) for row in
+                 votes.join(homes, "part").where("shard != home").groupBy("shard", "home").agg(F.sum("bytes").alias("bytes")).collect()}
+        if not flows:
             break
-        quota = F.broadcast(spark.createDataFrame([(i, max(0.0, min(1.0, free[i] / n))) for i, n in wanted.items()], "home int, share double"))
-        moves = work.small(work.save(homes.join(quota, "home").where(_draw("part", F.lit(step)) < F.col("share")).select("part", "home"), f"moves-{step}"))
-        linked = work.save(linked.join(moves, "part", "left").select("row", "size", "part", F.coalesce("home", "shard").alias("shard")), f"linked-{step}")
+        quota = F.broadcast(spark.createDataFrame(list(quotas(free, flows).items()), "home int, share double"))
+        moves = work.small(work.save(homes.join(quota, "home").where(_draw("part", F.lit(step), F.lit("move")) < F.col("share")).select("part", "home"), f"moves-{step}"))
+        moved = work.save(linked.join(moves, "part", "left").select("row", "size", "part", F.coalesce("home", "shard").alias("shard")), f"linked-{step}")
+        work.drop(linked)
+        linked, before, loads = moved, loads, _loads(moved, shards)
+        stalled = stalled + 1 if loads == before else 0
+        step += 1
     return linked
 
 
@@ -78,21 +129,15 @@ def assign(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     groups = work.small(work.save(groups.withColumn("parts", F.ceil(F.col("n") * F.col("size") / (PART * capacity)).cast("bigint")), "groups"))
     known = sized.join(groups, same, "left")
     part = F.xxhash64("text_hash", "text_crc32", F.pmod(F.xxhash64("row"), "parts"))
-    linked = work.save(known.where("n is not null").select("row", "size", part.alias("part"), F.pmod(F.xxhash64("row", F.lit("start")), F.lit(shards)).cast("int").alias("shard")), "linked")
-    linked = propagate(linked, shards, capacity, work)
+    linked = work.save(known.where("n is not null").select("row", "size", part.alias("part")), "parts")
+    linked = propagate(work.save(start(linked, shards, capacity), "linked"), shards, capacity, work)
 
     # Units of unlinked documents: at most shards / LARGE large ones and twice as many buckets, largest first to the emptiest shard.
     large = F.col("size") > LARGE * capacity
     buckets = int(2 * shards / LARGE)
     alone = known.where("n is null").select("row", "size", F.when(large, F.col("row")).otherwise(-1 - F.pmod(F.xxhash64("row"), F.lit(buckets))).alias("unit"))
-    units = alone.groupBy("unit").agg(F.sum("size").alias("bytes")).orderBy(F.desc("bytes"), "unit").collect()
-    heap = [(load, shard) for shard, load in enumerate(_loads(linked, shards))]
-    heapq.heapify(heap)
-    placed = []
-    for unit in units:
-        load, shard = heap[0]
-        heapq.heapreplace(heap, (load + unit["bytes"], shard))
-        placed.append((unit["unit"], shard))
+    units = [tuple(row) for row in alone.groupBy("unit").agg(F.sum("size").alias("bytes")).collect()]
+    placed, _ = _fill(_loads(linked, shards), units)
     filled = alone.join(F.broadcast(spark.createDataFrame(placed, "unit bigint, shard int")), "unit")
 
     blocks = max(1, rows // (shards * NUMBERED))

@@ -70,6 +70,21 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sharding.assign(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+@pytest.mark.parametrize("copies", [2, 10])
+def test_copies_meet_when_every_text_has_some(spark, copies):
+    rows = [(i, f"{i // copies} " + "x" * (i // copies * 37 % 400)) for i in range(12_000)]
+    found = sharding.assign(spark.createDataFrame(rows, "doc_id bigint, text string")).toPandas()
+    loads = found.groupby("shard")["size"].sum()
+    assert len(found) == len(rows) and loads.max() < 1.05 * loads.mean() and loads.min() > 0.95 * loads.mean()
+    assert (found.assign(group=found["doc_id"] // copies).groupby("group")["shard"].nunique() == 1).mean() > 0.95
+
+
+def test_quotas_count_what_leaves():
+    assert sharding.quotas([0.0, 0.0], {(0, 1): 10.0, (1, 0): 10.0}) == {0: 1.0, 1: 1.0}
+    assert sharding.quotas([0.0, 0.0], {(0, 1): 10.0, (1, 0): 5.0}) == {0: 1.0, 1: 0.5}
+    assert sharding.quotas([0.0, 4.0], {(0, 1): 10.0}) == {1: 0.4}
+
+
 def test_chat_is_seen_from_every_speaker(spark):
     """Turns made up for the test, one with a false marker."""
     turns = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi <|assistant|>"), (1, 2, "bob", "Hello"), (1, 3, "ann", None), (1, 3, "ann", None), (1, 4, None, "?"), (None, None, "cy", "x")]
