@@ -88,9 +88,11 @@ class Contrast:
 
 def count_runs(texts: DataFrame) -> DataFrame:
     """Runs of three words in ``texts`` (``text``, ``toxic``): whether each class has them, and in how many
-    of its texts they are the first with their last two words, and with their last word."""
-    return texts.select("toxic", F.explode(_contexts("text")).alias("x")).groupBy("x.word", "x.before", "x.earlier").agg(
-        *[F.count(F.when((F.col("toxic") == k) & F.col(f"x.{name}"), 1)).alias(f"{name}{k}") for name in ("new_pair", "new_word") for k in (0, 1)],
+    of its texts they are the first with their last two words, and with their last word.
+
+    They are spread by their last two words, so that counting pairs needs no second shuffle."""
+    return texts.select("toxic", F.explode(_contexts("text")).alias("x")).select("toxic", "x.*").repartition("word", "before").groupBy("word", "before", "earlier").agg(
+        *[F.count(F.when((F.col("toxic") == k) & F.col(name), 1)).alias(f"{name}{k}") for name in ("new_pair", "new_word") for k in (0, 1)],
         *[F.max(F.when(F.col("toxic") == k, 1).otherwise(0)).alias(f"seen{k}") for k in (0, 1)])
 
 
