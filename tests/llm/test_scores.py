@@ -135,6 +135,25 @@ def test_models_are_distributions(spark, model):
         assert 0.98 < total < 1.0001 if model is perplexity.KneserNey else total == pytest.approx(1)
 
 
+@pytest.mark.parametrize("model", [ppm.Trie, perplexity.KneserNey])
+def test_gram_scores_come_from_all_grams(spark, model):
+    pick = random.Random(5)
+    words = pa.array(sorted({"".join(pick.choices("abcdeé", k=pick.randint(1, 7))) for _ in range(500)})).cast(pa.large_binary())
+    parts = [*grams.tally(words, np.arange(1, len(words) + 1), np.arange(len(words)) % 5 > 0, 5)]
+    counts = pa.Table.from_batches(parts).to_pandas().groupby("gram", as_index=False).sum()
+    whole = model(grams.levels(spark.createDataFrame(counts[counts["n"] > 0]), 5))
+    found = grams.scores(spark.createDataFrame(counts), 5, model).toPandas()
+    assert len(found) == len(counts) and (counts["n"] == 0).any()
+    assert found["score"].to_numpy() == pytest.approx(whole.score(found["gram"].to_numpy()))
+
+
+@pytest.mark.parametrize("score, column", [(lambda docs: ppm.score(docs, F.col("doc_id") % 7 != 0), "score")])
+def test_rare_grams_count_like_common_ones(documents, monkeypatch, score, column):
+    expected = {row.doc_id: row[column] for row in score(documents).collect()}
+    monkeypatch.setattr(grams, "COMMON", 20)
+    assert {row.doc_id: row[column] for row in score(documents).collect()} == pytest.approx(expected)
+
+
 def test_language_model_beside_plain_frequencies(documents):
     found = {row.doc_id: row for row in ppm.score(documents, F.col("doc_id") % 7 != 0).collect()}
     tokens = {row.doc_id: [*(row.text or "").encode().split(), b"\n"] for row in documents.collect()}
