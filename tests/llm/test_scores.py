@@ -147,7 +147,7 @@ def test_gram_scores_come_from_all_grams(spark, model):
     assert found["score"].to_numpy() == pytest.approx(whole.score(found["gram"].to_numpy()))
 
 
-@pytest.mark.parametrize("score, column", [(lambda docs: ppm.score(docs, F.col("doc_id") % 7 != 0), "score")])
+@pytest.mark.parametrize("score, column", [(lambda docs: ppm.score(docs, F.col("doc_id") % 7 != 0), "score"), (perplexity.judge, "log_perplexity")])
 def test_rare_grams_count_like_common_ones(documents, monkeypatch, score, column):
     expected = {row.doc_id: row[column] for row in score(documents).collect()}
     monkeypatch.setattr(grams, "COMMON", 20)
