@@ -2,11 +2,13 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from revlens.operators import ranking as R
 from revlens.operators import scoring as S
+from revlens.operators.filtered_ranking import Shelf, blend
 
 
 def test_weighted_score_aggregate_and_label(spark):
@@ -131,6 +133,39 @@ def test_recommend_filters(spark):
     assert [(r["request_id"], r["reason"]) for r in bad] == [(4, "missing_concern")]
 
 
+def test_best_rows_of_filters_match_brute_force():
+    rng = np.random.default_rng(5)
+    count, weights = 9_000, [0.8, 0.1, 0.1]
+    price, signals = rng.integers(0, 400, count) / 4, np.round(rng.random((3, count)), 2)
+    missing = rng.random(count) < 0.1
+    price[missing] = np.nan
+    shelf = Shelf(price, missing, signals, np.arange(count), weights)
+    for lowest, highest in [(None, None), (20.0, None), (None, 70.0), (5.25, 95.5), (30.0, 31.0), (60.0, 50.0)]:
+        rows = np.flatnonzero(((lowest is None) | (price >= (lowest or 0))) & ((highest is None) | (price <= (highest or 0))))
+        start, end = shelf.range(lowest, highest)
+        assert end - start == len(rows)
+        if len(rows):
+            low, high = shelf.extremes(start, end)
+            assert (low == signals[:, rows].min(1)).all() and (high == signals[:, rows].max(1)).all()
+            scores = blend(signals[:, rows], low, high, weights)
+            assert shelf.best(start, end, low, high, 20)[0].tolist() == rows[np.lexsort((rows, -scores))[:20]].tolist()
+
+
+def test_answers_do_not_depend_on_how_work_is_dealt(spark):
+    req = requests(spark, [(i, None, "acne", "oily", None, None if i % 3 else i / 2, None if i % 4 else 30.0 + i, 1 + i % 9) for i in range(60)])
+    cand = candidates(spark, [(f"P{i:03}", "acne", "oily", i * 37 % 101 / 100, i * 53 % 89 / 88, 3 + i % 7, float(i % 50)) for i in range(200)])
+    found = [{(r["request_id"], r["rank"], r["product_id"], r["score"], r["candidates"]) for r in
+              R.answer(req, cand, R.served_weights(), **dealt).collect()} for dealt in ({}, {"rows_per_task": 30, "filters_per_task": 7})]
+    assert found[0] == found[1] and len(found[0]) > 200
+
+
+def test_filters_are_not_paired_with_rows(spark):
+    req = requests(spark, [(i, None, "acne", "oily", None, i / 100, None, 2) for i in range(300)])
+    cand = candidates(spark, [(f"P{i:03}", "acne", "oily", i / 300, 0.5, 5, 10.0) for i in range(300)])
+    plan = R.recommend(req, cand, R.served_weights())._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan
+
+
 def test_group_folds_keep_groups_whole(spark):
     sc = spark.createDataFrame([(f"q{i % 13}", i) for i in range(100)], "query_id string, x int")
     folds = S.group_folds(sc, 5, 42).collect()
