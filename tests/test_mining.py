@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.functions.vectors import hashed_embedding
 from revlens.operators import mining as M
 from revlens.sources.tables import read_table
 
@@ -75,3 +76,18 @@ def test_semantic_only_rows(spark, labels):
     assert (r["concern"], r["matched_phrase"], r["effect_label"], r["area"], r["matched_by_rule_based"],
             r["semantic_hit"], r["concern_confidence"], r["local_context"]) == \
         ("acne", None, "unknown", "unknown", 0, 1, 0.3, "nothing matches")
+
+
+def test_hashed_embedding_counts_each_token_once(spark):
+    rows = spark.createDataFrame([("dry skin dry",), ("  ",), (None,), ("skin",)], "text string")
+    made = rows.select("text", hashed_embedding(F.col("text"), 8).alias("v"))
+    found = {r["text"]: r["v"] for r in made.collect()}
+    place = {r["t"]: (r["p"], 1 - 2 * r["s"]) for r in spark.createDataFrame([("dry",), ("skin",)], "t string").select(
+        "t", F.expr("pmod(xxhash64(42, t), 8)").alias("p"), F.expr("pmod(xxhash64(43, t), 2)").alias("s")).collect()}
+    sums = [0.0] * 8
+    for token in ("dry", "skin", "dry"):
+        sums[place[token][0]] += place[token][1]
+    assert found["dry skin dry"] == pytest.approx([x / sum(y * y for y in sums) ** 0.5 for x in sums])
+    assert found["  "] == [0.0] * 8 and found[None] == [None] * 8 and abs(sum(found["skin"])) == 1
+    # No loop over positions around the one over tokens.
+    assert "sequence(" not in made._jdf.queryExecution().analyzed().toString()
