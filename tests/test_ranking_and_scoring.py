@@ -166,6 +166,15 @@ def test_filters_are_not_paired_with_rows(spark):
     assert "FlatMapCoGroupsInArrow" in plan
 
 
+def test_fallback_needs_no_semantic_score(spark):
+    req = requests(spark, [(i, None, "acne", "oily", "s", i / 4, None, 3) for i in range(20)])
+    cand = candidates(spark, [(f"P{i:02}", "acne", "oily", i * 7 % 40 / 40, 0.0, 5, float(i)) for i in range(40)]).drop("semantic_score")
+    answers = R.recommend(req, cand, R.fallback_weights())
+    assert "FlatMapCoGroupsInArrow" in answers._jdf.queryExecution().optimizedPlan().toString()
+    first = {r["request_id"]: r["product_id"] for r in answers.where("rank = 1").collect()}
+    assert first == {i: "P17" for i in range(20)}  # 17 * 7 % 40 is 39, the highest score
+
+
 def test_group_folds_keep_groups_whole(spark):
     sc = spark.createDataFrame([(f"q{i % 13}", i) for i in range(100)], "query_id string, x int")
     folds = S.group_folds(sc, 5, 42).collect()
