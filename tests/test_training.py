@@ -1,5 +1,7 @@
 """Rankers on rows the test builds: held-out quality, save and reload, exactness."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +79,19 @@ def test_gradients_equal_brute_force():
         np.testing.assert_allclose(found[:, m], expected, atol=1e-12)
 
 
+def test_gradients_of_a_large_group_take_little_memory(monkeypatch):
+    rng, count = np.random.default_rng(8), 100_000
+    score, label, row, starts = rng.normal(size=(3, count)), rng.integers(0, 4, count).astype(float), np.arange(count), np.array([0])
+    top, position = pairs.first_rows(score, score, label, row, starts, 30)
+    tracemalloc.start()
+    own, _ = pairs.pull_pairs(top, position, score, label, starts, np.array([50.0]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * own.nbytes
+    monkeypatch.setattr(pairs, "CHUNK", 777)
+    np.testing.assert_allclose(pairs.pull_pairs(top, position, score, label, starts, np.array([50.0]))[0], own, atol=1e-12)
+
+
 def test_best_split_equals_brute_force():
     rng = np.random.default_rng(6)
     values = np.stack([rng.normal(size=60), rng.integers(0, 4, 60).astype(float)], 1)
