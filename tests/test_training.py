@@ -57,6 +57,24 @@ def test_spread_groups_and_large_nodes_give_the_same_trees(spark, rows, monkeypa
         np.testing.assert_allclose(whole[column].astype(float), spread[column].astype(float), rtol=1e-6)
 
 
+def test_a_round_takes_one_job_while_trees_fit_a_task(spark):
+    x = F.col("id") * 7919 % 1000 / 1000.0
+    table = spark.range(50_000).select(F.col("id").cast("string").alias("row_id"), (F.col("id") % 40).cast("string").alias("query_id"),
+                                       (F.col("id") % 5).cast("int").alias("fold"), F.floor(x * 4).cast("double").alias("label"), x.alias("a")).cache()
+
+    def jobs(rounds: int) -> int:
+        group = f"rounds-{rounds}"
+        spark.sparkContext.setJobGroup(group, group)
+        boosting.fit(table, ["a"], [Model(Settings(rounds=rounds, leaves=8))])
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    try:
+        jobs(1)  # fills the cache
+        assert jobs(5) - jobs(2) == 3
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_gradients_equal_brute_force():
     rng = np.random.default_rng(5)
     starts, sizes, positions = np.array([0, 9, 10]), [9, 1, 14], 4
