@@ -28,6 +28,14 @@ def test_master_scan_prunes_export_file_column(spark, small):
     assert "source_file" not in scan.split("ReadSchema")[-1]
 
 
+def test_master_parses_catalogue_cells_below_the_join(spark, small):
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    df = P.review_master(read_table(spark, small, "product_reviews"), read_table(spark, small, "product_catalog"))
+    per_review = df._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[0]
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert "cat_cells" in per_review and "cat_child_count" not in per_review
+
+
 def test_master_independent_of_partitioning(spark, small):
     reviews = read_table(spark, small, "product_reviews")
     catalog = read_table(spark, small, "product_catalog")

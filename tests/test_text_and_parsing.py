@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from revlens.functions.parsing import null_tokens, parse_flag, parse_number, parse_timestamp
-from revlens.functions.text import clean_text, normalize_text, raw_text, rating_category, strip_ws
+from revlens.functions.text import WS_CHARACTERS, clean_text, normalize_text, raw_text, rating_category, strip_ws
 
 
 def one(spark, expr, values, dtype="string"):
@@ -56,6 +56,17 @@ def test_raw_text_and_strip(spark):
     assert one(spark, strip_ws, [" a b "]) == ["a b"]
 
 
+def test_every_kind_of_white_space(spark):
+    values = [f"{c}a{c}b {c}c{c} d{c}" for c in WS_CHARACTERS] + ["\u200ba\u200b"]  # a zero-width space is none
+    assert one(spark, strip_ws, values) == [v.strip() for v in values]
+    assert one(spark, normalize_text, values) == [" ".join(v.split()) for v in values]
+
+
+def test_strip_looks_at_the_ends_only(spark):
+    plan = spark.range(1).select(strip_ws(F.col("id").cast("string")))._jdf.queryExecution().analyzed().toString()
+    assert "regexp_replace" not in plan
+
+
 def test_rating_category(spark):
     assert one(spark, rating_category, [4.0, 3.5, 3.0, 2.0, 5.0], "double") == \
         ["positive", "negative", "neutral", "negative", "positive"]
