@@ -2,11 +2,13 @@
 do not depend on partitioning."""
 
 import re
+import threading
 
 from pyspark.sql import functions as F
 
 from revlens.operators import prepare as P
-from revlens.plans import mine, prepare, profile, serve
+from revlens.plans import mine, prepare, profile, serve, train
+from revlens.plans.common import together
 from revlens.sources.tables import read_table
 
 
@@ -69,3 +71,11 @@ def test_changed_inputs_are_noticed(spark, small, tmp_path):
         reviews.where(F.col("source_file") == name).write.mode("append").parquet(f"{root}/product_reviews.parquet")
         counts.append(prepare.review_master_frame(spark, root).count())
     assert counts[1] > counts[0] > 0
+
+
+def test_small_fits_share_the_cores(spark):
+    """Pieces of work that wait for each other only end if they run at once."""
+    met = threading.Barrier(3, timeout=60)
+    assert together(spark, [lambda i=i: (met.wait(), spark.range(i).count())[1] for i in range(3)], 3) == [0, 1, 2]
+    assert train._fits_at_once(spark.range(9).coalesce(1)) == spark.sparkContext.defaultParallelism
+    assert train._fits_at_once(spark.range(9).repartition(100)) == 1
