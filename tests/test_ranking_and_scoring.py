@@ -185,3 +185,18 @@ def test_group_folds_keep_groups_whole(spark):
     assert [sizes[f] for f in range(5)] == sorted(sizes.values(), reverse=True)
     again = {r["query_id"]: r["fold"] for r in S.group_folds(sc.repartition(3), 5, 42).collect()}
     assert again == {r["query_id"]: r["fold"] for r in folds}
+
+
+def test_blends_rank_as_each_score_does(spark, monkeypatch):
+    """Ties, a missing signal, a small group and groups spread over tasks give the NDCG of the whole group."""
+    rng, weights = np.random.default_rng(3), [(1.0, 0.0), (0.0, 1.0), (0.3, 0.7)]
+    rows = [(f"g{i % 3}", int(rng.integers(0, 4)), float(rng.integers(0, 9)), float(rng.integers(0, 5)) if i % 7 else None) for i in range(240)]
+    df = spark.createDataFrame([*rows, ("few", 3, 1.0, 1.0)], "g string, y int, a double, b double").repartition(3)
+    monkeypatch.setattr(R, "ROWS_RANKED_AT_ONCE", 50)
+    got = {r["trial"]: r["ndcg"] for r in R.mean_ndcg_of_blends(df, "g", ["a", "b"], weights, "y", 5, 4).collect()}
+    for trial, (x, y) in enumerate(weights):
+        per = R.ndcg_per_group(df.withColumn("s", x * F.col("a") + y * F.col("b")), ["g"], "s", "y", 5, 4)
+        assert got[trial] == pytest.approx(per.agg(F.avg("ndcg")).first()[0])
+    passed = df.coalesce(1).select(F.col("g").alias("_group"), F.col("y").cast("double").alias("_label"), F.col("a").alias("_0"), F.col("b").alias("_1"))
+    monkeypatch.setattr(R, "ROWS_RANKED_AT_ONCE", 1000)
+    assert passed.mapInArrow(R._top_blocks(1, weights), "trial int, _group string, _score double, _c bigint, _s double").count() == 12
