@@ -91,3 +91,10 @@ def test_hashed_embedding_counts_each_token_once(spark):
     assert found["  "] == [0.0] * 8 and found[None] == [None] * 8 and abs(sum(found["skin"])) == 1
     # No loop over positions around the one over tokens.
     assert "sequence(" not in made._jdf.queryExecution().analyzed().toString()
+
+
+def test_stored_mentions_hold_no_texts(spark, small):
+    from revlens.plans import mine
+    facts, full = mine.mention_facts_frame(spark, small), mine.mentions_frame(spark, small)
+    assert not {"raw_text", "normalized_text", "clean_text", "local_context"} & set(facts.columns)
+    assert facts.exceptAll(full.select(*facts.columns)).count() == 0 and facts.count() == full.count() > 0
